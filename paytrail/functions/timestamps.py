@@ -29,3 +29,9 @@ def from_message_text(text: Column, zone: str = MESSAGE_ZONE) -> Column:
 
 def truncate_to_millis(ts: Column) -> Column:
     return F.date_trunc("millisecond", ts)
+
+
+def local_date(ts: Column, zone: str = MESSAGE_ZONE) -> Column:
+    """The calendar date of an instant in ``zone``, whatever the session time zone."""
+    text = F.to_csv(F.struct(ts.alias("t")), {"timestampFormat": "yyyy-MM-dd", "timeZone": zone})
+    return F.when(ts.isNotNull(), F.to_date(text, "yyyy-MM-dd"))

@@ -37,13 +37,26 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+def _order_cols(order: str | list[str]) -> list[str]:
+    return [order] if isinstance(order, str) else list(order)
+
+
+def _range_value(df: DataFrame, order: str | list[str]) -> Column:
+    """A number that never decreases along the order: its first column, as a long."""
+    first = _order_cols(order)[0]
+    dtype = df.schema[first].dataType.simpleString()
+    if dtype.startswith("timestamp"):
+        return F.unix_micros(F.col(first).cast("timestamp"))
+    return F.col(first).cast("long")
+
+
 @dataclass
 class KeySplit:
     """Rows tagged with a bucket number; ``hot`` lists the keys that were split."""
 
     rows: DataFrame
     keys: list[str]
-    order: str
+    order: list[str]
     hot: DataFrame | None
     hot_count: int
     bucket_count: int
@@ -53,15 +66,17 @@ class KeySplit:
         return self.hot_count > 0
 
 
-def split_hot_keys(df: DataFrame, keys: list[str], order: str,
+def split_hot_keys(df: DataFrame, keys: list[str], order: str | list[str],
                    hot_rows: int = HOT_KEY_ROWS) -> KeySplit:
     """Tag every row with ``_bucket``: 0 for ordinary keys, a range number for hot keys.
 
     One small job counts the hot keys and their buckets; that count decides whether the
     hot-key table is broadcast (bounded size) or joined by a shuffle.
     """
+    order = _order_cols(order)
+    df = df.withColumn("_rv", _range_value(df, order))
     stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")
+        F.count(F.lit(1)).alias("_n"), F.min("_rv").alias("_lo"), F.max("_rv").alias("_hi")
     )
     hot = stats.where(F.col("_n") > hot_rows).withColumn(
         "_nb", F.ceil(F.col("_n") / F.lit(hot_rows)).cast("long")
@@ -69,19 +84,19 @@ def split_hot_keys(df: DataFrame, keys: list[str], order: str,
     sizes = hot.agg(F.count(F.lit(1)).alias("k"), F.coalesce(F.sum("_nb"), F.lit(0)).alias("b")).first()
     hot_count, bucket_count = int(sizes["k"]), int(sizes["b"])
     if hot_count == 0:
-        return KeySplit(df.withColumn(BUCKET, F.lit(0).cast("long")), keys, order, None, 0, 0)
+        return KeySplit(df.drop("_rv").withColumn(BUCKET, F.lit(0).cast("long")), keys, order, None, 0, 0)
     tagged = null_safe_join(df, hot.select(*keys, "_lo", "_hi", "_nb"), keys, "left",
                             broadcast_right=hot_count <= BROADCAST_MAX_ROWS)
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     bucket = F.least(
         F.col("_nb") - 1,
-        F.floor((F.col(order) - F.col("_lo")).cast("double") * F.col("_nb") / span).cast("long"),
+        F.floor((F.col("_rv") - F.col("_lo")).cast("double") * F.col("_nb") / span).cast("long"),
     )
     tagged = tagged.withColumn(BUCKET, F.when(F.col("_nb").isNull(), F.lit(0)).otherwise(bucket).cast("long"))
-    return KeySplit(tagged.drop("_lo", "_hi", "_nb"), keys, order, hot, hot_count, bucket_count)
+    return KeySplit(tagged.drop("_lo", "_hi", "_nb", "_rv"), keys, order, hot, hot_count, bucket_count)
 
 
-def positions(df: DataFrame, keys: list[str], order: str, *, sums: dict[str, Column] | None = None,
+def positions(df: DataFrame, keys: list[str], order: str | list[str], *, sums: dict[str, Column] | None = None,
               position: str = "position", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add the 1-based ``position`` of each row within its key in ``order``.
 
@@ -93,7 +108,7 @@ def positions(df: DataFrame, keys: list[str], order: str, *, sums: dict[str, Col
     rows = ks.rows
     for name, col in sums.items():
         rows = rows.withColumn(f"_v_{name}", col)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(order)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn(position, F.row_number().over(w).cast("long"))
     for name in sums:
@@ -123,7 +138,7 @@ def positions(df: DataFrame, keys: list[str], order: str, *, sums: dict[str, Col
     return rows.drop(BUCKET, *[f"_v_{n}" for n in sums])
 
 
-def ordered_lists(df: DataFrame, keys: list[str], order: str, item: Column, *,
+def ordered_lists(df: DataFrame, keys: list[str], order: str | list[str], item: Column, *,
                   items: str = "items", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row per key: ``items``, the key's ``item`` values in ``order``, plus ``_n`` (count),
     ``_last`` (highest order value) and ``_orders`` (the order values, aligned with items).
@@ -131,7 +146,9 @@ def ordered_lists(df: DataFrame, keys: list[str], order: str, item: Column, *,
     Hot keys are sorted in buckets on separate tasks and the sorted buckets concatenated.
     """
     ks = split_hot_keys(df, keys, order, hot_rows)
-    pair = F.struct(F.col(order).alias("o"), item.alias("i"))
+    cols = _order_cols(order)
+    sort_key = F.col(cols[0]) if len(cols) == 1 else F.struct(*[F.col(c) for c in cols])
+    pair = F.struct(sort_key.alias("o"), item.alias("i"))
     if not ks.split:
         grouped = ks.rows.groupBy(*keys).agg(F.array_sort(F.collect_list(pair)).alias("_l"))
     else:

@@ -75,3 +75,10 @@ def record_texts(records: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """
     df = each_record_once(records) if dedupe else records
     return df.select("topic_partition", "topic_offset", "append_ts", body_text().alias("value_text"))
+
+
+def record_bodies(records: DataFrame, *, dedupe: bool = True) -> DataFrame:
+    """Like :func:`record_texts`, but also keeps the raw body bytes as ``raw_value``."""
+    df = each_record_once(records) if dedupe else records
+    return df.select("topic_partition", "topic_offset", "append_ts", F.col("value").alias("raw_value"),
+                     body_text().alias("value_text"))
