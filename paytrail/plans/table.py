@@ -109,3 +109,67 @@ def zoned_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
         "batch_id", "seq", (F.col("_p") + 1).cast("int").alias("position"),
         F.col("_e.txnInitTimestamp").alias("txnInitTimestamp"),
         text.alias("kolkata_text"), from_message_text(text).alias("parsed_back"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what
+# each query returns. Tests compare the Spark plans with these.
+
+def _latest_versions_sql(where: str = "TRUE") -> str:
+    return f"""
+SELECT profileType, accountNumber, IFSC_Code, value, batch_id, seq FROM (
+  SELECT profileType, key.accountNumber AS accountNumber, key.IFSC_Code AS IFSC_Code, value, batch_id, seq,
+         row_number() OVER (PARTITION BY profileType, key.accountNumber ORDER BY batch_id DESC, seq DESC) AS rn
+  FROM profile_versions WHERE {where})
+WHERE rn = 1
+"""
+
+
+CURRENT_PROFILES_SQL = _latest_versions_sql()
+PROFILES_AS_OF_BATCH_SQL = _latest_versions_sql(f"batch_id <= {AS_OF_BATCH}")
+COMPACTED_PROFILES_SQL = CURRENT_PROFILES_SQL
+PARTITIONED_PROFILES_SQL = f"SELECT profileType, accountNumber, IFSC_Code, value FROM ({CURRENT_PROFILES_SQL})"
+
+PROFILE_CHANGES_SQL = f"""
+WITH cur AS ({_latest_versions_sql()}),
+prev AS ({_latest_versions_sql(f"batch_id <= {AS_OF_BATCH}")}),
+mx AS (SELECT profileType, key.accountNumber AS accountNumber, max(batch_id) AS mb FROM profile_versions GROUP BY ALL)
+SELECT cur.profileType, cur.accountNumber, cur.IFSC_Code, cur.batch_id, len(cur.value)::INT AS new_length,
+       len(prev.value)::INT AS previous_length, cur.value
+FROM cur
+JOIN mx ON mx.profileType IS NOT DISTINCT FROM cur.profileType AND mx.accountNumber IS NOT DISTINCT FROM cur.accountNumber
+LEFT JOIN prev ON prev.profileType IS NOT DISTINCT FROM cur.profileType
+              AND prev.accountNumber IS NOT DISTINCT FROM cur.accountNumber
+WHERE mx.mb > {AS_OF_BATCH}
+"""
+
+CURRENT_PROFILE_ENTRIES_SQL = f"""
+SELECT profileType, accountNumber, i::INT AS position, IFSC_Code, value[i].settlementAmount AS settlementAmount,
+       value[i].txnId AS txnId, value[i].txnInitTimestamp AS txnInitTimestamp
+FROM ({_latest_versions_sql()}) c, generate_series(1, len(c.value)) AS t(i)
+"""
+
+STALE_PROFILE_OVERWRITES_SQL = f"""
+WITH v AS (SELECT profileType, key.accountNumber AS accountNumber, key.IFSC_Code AS IFSC_Code,
+                  len(value) AS l, batch_id FROM profile_versions),
+cur AS (SELECT profileType, accountNumber, IFSC_Code, len(value) AS l, batch_id FROM ({_latest_versions_sql()})),
+agg AS (SELECT v.profileType, v.accountNumber, max(v.l) AS max_length,
+               bool_or(v.IFSC_Code IS DISTINCT FROM cur.IFSC_Code) AS ifsc_changed
+        FROM v JOIN cur ON v.profileType IS NOT DISTINCT FROM cur.profileType
+                       AND v.accountNumber IS NOT DISTINCT FROM cur.accountNumber
+        GROUP BY ALL),
+mb AS (SELECT v.profileType, v.accountNumber, min(v.batch_id) AS max_batch_id FROM v JOIN agg
+       ON v.profileType IS NOT DISTINCT FROM agg.profileType AND v.accountNumber IS NOT DISTINCT FROM agg.accountNumber
+       WHERE v.l = agg.max_length GROUP BY ALL)
+SELECT cur.profileType, cur.accountNumber, cur.l::INT AS current_length, agg.max_length::INT AS max_length,
+       cur.batch_id AS current_batch_id, mb.max_batch_id, agg.ifsc_changed
+FROM cur JOIN agg ON agg.profileType IS NOT DISTINCT FROM cur.profileType AND agg.accountNumber IS NOT DISTINCT FROM cur.accountNumber
+JOIN mb ON mb.profileType IS NOT DISTINCT FROM cur.profileType AND mb.accountNumber IS NOT DISTINCT FROM cur.accountNumber
+WHERE cur.l < agg.max_length
+"""
+
+ZONED_TIMESTAMPS_SQL = """
+SELECT batch_id, seq, i::INT AS position, value[i].txnInitTimestamp AS txnInitTimestamp,
+       strftime(timezone('Asia/Kolkata', value[i].txnInitTimestamp), '%Y-%m-%d %H:%M:%S.%g') AS kolkata_text,
+       date_trunc('millisecond', value[i].txnInitTimestamp) AS parsed_back
+FROM profile_versions, generate_series(1, len(value)) AS t(i)
+"""

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,8 +23,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf01, name, sql):
-    assert_matches_sql(getattr(P, name)(spark, sf01), sf01, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, name, sql, scale):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(getattr(P, name)(spark, tables), tables, sql)
 
 
 def _txns(spark, rows):
