@@ -1,9 +1,10 @@
 """Rules for single JSON fields of a parsed (variant) message, shared by every decoder.
 
 The rules are built as Spark SQL expression text so the same definition serves DataFrame
-code (through ``F.expr``) and SQL functions registered for analysts. A field's JSON kind
-comes from ``schema_of_variant``: STRING, BIGINT, DECIMAL(..), DOUBLE, BOOLEAN, VOID (JSON
-null), OBJECT<..> or ARRAY<..>; a missing field is SQL null.
+code (through ``F.expr``) and SQL functions registered for analysts. Decoding happens in
+layers: a field's raw variant ``x`` and its JSON kind ``k`` are computed once, then every
+rule reads them. ``k`` comes from ``schema_of_variant``: STRING, BIGINT, DECIMAL(..), DOUBLE,
+BOOLEAN, VOID (JSON null), OBJECT<..> or ARRAY<..>; a missing field has ``k`` null.
 """
 
 from __future__ import annotations
@@ -28,11 +29,6 @@ def kind(x: str) -> str:
     return f"schema_of_variant({x})"
 
 
-def is_absent(x: str) -> str:
-    """Missing, or JSON null."""
-    return f"({x} IS NULL OR is_variant_null({x}))"
-
-
 def as_object(x: str) -> str:
     """The object as a map of its fields; null when ``x`` is not a JSON object."""
     return f"try_variant_get({x}, '$', 'map<string,variant>')"
@@ -50,33 +46,33 @@ def unknown_names(obj: str, allowed: tuple[str, ...]) -> str:
 
 
 def has_unknown(obj: str, allowed: tuple[str, ...]) -> str:
-    return f"(size({unknown_names(obj, allowed)}) > 0)"
+    return f"exists(map_keys({obj}), k -> NOT k IN ({', '.join(repr(a) for a in allowed)}))"
 
 
-def text_bad(x: str) -> str:
+def absent(k: str) -> str:
+    """Missing, or JSON null."""
+    return f"({k} IS NULL OR {k} = 'VOID')"
+
+
+def text_bad(k: str) -> str:
     """A text field may hold text, a number or a boolean; an object or array is bad."""
-    return (f"(NOT {is_absent(x)} AND (startswith({kind(x)}, 'OBJECT') OR startswith({kind(x)}, 'ARRAY')))")
+    return f"(startswith({k}, 'OBJECT') OR startswith({k}, 'ARRAY'))"
 
 
-def text_value(x: str) -> str:
+def text_value(x: str, k: str) -> str:
     """Text as given; a number becomes its text. Missing or null gives null."""
-    return f"CASE WHEN {is_absent(x)} THEN CAST(NULL AS STRING) ELSE variant_get({x}, '$', 'string') END"
+    return f"CASE WHEN {absent(k)} THEN CAST(NULL AS STRING) ELSE variant_get({x}, '$', 'string') END"
 
 
-def _is_number(x: str) -> str:
-    k = kind(x)
+def _number(k: str) -> str:
     return f"({k} IN ('BIGINT', 'INT', 'DOUBLE', 'FLOAT') OR startswith({k}, 'DECIMAL'))"
 
 
-def amount_bad(x: str) -> str:
-    """An amount must be a number or text holding one."""
-    numeric_text = f"({kind(x)} = 'STRING' AND try_variant_get({x}, '$', 'double') IS NOT NULL)"
-    return f"(NOT {is_absent(x)} AND NOT {_is_number(x)} AND NOT {numeric_text})"
-
-
-def amount_value(x: str) -> str:
-    """The amount as a double; missing or null reads as 0.0."""
-    return f"CASE WHEN {is_absent(x)} THEN CAST(0.0 AS DOUBLE) ELSE try_variant_get({x}, '$', 'double') END"
+def amount_number(x: str, k: str) -> str:
+    """The amount as a double: 0.0 when missing or null; null when it is not a number or
+    text holding one (booleans, objects and arrays included)."""
+    return (f"CASE WHEN {absent(k)} THEN CAST(0.0 AS DOUBLE) "
+            f"WHEN {_number(k)} OR {k} = 'STRING' THEN try_variant_get({x}, '$', 'double') END")
 
 
 def time_text_value(text: str) -> str:
@@ -85,20 +81,17 @@ def time_text_value(text: str) -> str:
             f"'{MESSAGE_TIME_FORMAT} VV') END")
 
 
-def time_bad(x: str) -> str:
-    """A time is wall-clock text of the message shape on a real date, or epoch milliseconds."""
-    k = kind(x)
+def time_instant(x: str, k: str) -> str:
+    """The time as an instant: from message text or epoch milliseconds; null when absent
+    and also when invalid (tell them apart with :func:`time_bad`)."""
     text = f"variant_get({x}, '$', 'string')"
-    text_ok = f"({k} = 'STRING' AND {time_text_value(text)} IS NOT NULL)"
-    return f"(NOT {is_absent(x)} AND NOT {text_ok} AND NOT ({k} IN ('BIGINT', 'INT')))"
+    return (f"CASE WHEN {k} = 'STRING' THEN {time_text_value(text)} "
+            f"WHEN {k} IN ('BIGINT', 'INT') THEN timestamp_millis(try_variant_get({x}, '$', 'bigint')) END")
 
 
-def time_value(x: str) -> str:
-    k = kind(x)
-    text = f"variant_get({x}, '$', 'string')"
-    return (f"CASE WHEN {is_absent(x)} THEN CAST(NULL AS TIMESTAMP) "
-            f"WHEN {k} = 'STRING' THEN {time_text_value(text)} "
-            f"ELSE timestamp_millis(try_variant_get({x}, '$', 'bigint')) END")
+def time_bad(k: str, instant: str) -> str:
+    """A present time that is neither valid message text nor epoch milliseconds."""
+    return f"(NOT {absent(k)} AND {instant} IS NULL)"
 
 
 def first_problem(checks: list[tuple[str, str]]) -> str:

@@ -23,82 +23,94 @@ KEY_TYPE = "struct<accountNumber:string,IFSC_Code:string,profileType:string>"
 PROFILE_TYPE = f"struct<key:{KEY_TYPE},value:{HISTORY_TYPE}>"
 
 
-def _key_sql(v: str) -> str:
-    return J.field(v, "key")
-
-
-def _history_sql(v: str) -> str:
-    return J.as_array(J.field(v, "value"))
-
-
-def profile_reason_sql(text: str, v: str) -> str:
-    """SQL for the first problem of a profile message, null when it is valid."""
-    key = _key_sql(v)
-    keyobj = J.as_object(key)
-    value = J.field(v, "value")
-    hist = _history_sql(v)
-    checks = body_checks(text, v)
-    checks.append((J.has_unknown(J.as_object(v), PROFILE_FIELDS),
-                   f"concat('unknown field: ', array_join({J.unknown_names(J.as_object(v), PROFILE_FIELDS)}, ','))"))
-    checks.append((f"(NOT {J.is_absent(key)} AND {keyobj} IS NULL)", "'key is not an object'"))
-    checks.append((f"(NOT {J.is_absent(key)} AND {J.has_unknown(keyobj, KEY_FIELDS)})",
+def _entry_kinds_sql(arr: str) -> str:
+    """Each history element with its object form and each field's variant and kind."""
+    parts = ["'o', " + J.as_object("e")]
+    for f, short in zip(ENTRY_FIELDS, ("a", "t", "ts")):
+        x = J.field("e", f)
+        parts.append(f"'{short}', {x}, 'k{short}', {J.kind(x)}")
+    return f"transform({arr}, e -> named_struct({', '.join(parts)}))"
+
+
+def _entry_checks(ents: str) -> list[tuple[str, str]]:
+    return [
+        (f"coalesce(exists({ents}, e -> e.o IS NULL), false)", "'history entry is not an object'"),
+        (f"coalesce(exists({ents}, e -> {J.has_unknown('e.o', ENTRY_FIELDS)}), false)", "'unknown entry field'"),
+        (f"coalesce(exists({ents}, e -> {J.text_bad('e.kt')}), false)", "'object or array in entry field txnId'"),
+        (f"coalesce(exists({ents}, e -> {J.amount_number('e.a', 'e.ka')} IS NULL), false)",
+         "'entry settlementAmount is not a number'"),
+        (f"coalesce(exists({ents}, e -> {J.time_bad('e.kts', J.time_instant('e.ts', 'e.kts'))}), false)",
+         "'entry txnInitTimestamp is not a valid time'"),
+    ]
+
+
+def _history_value_sql(ents: str) -> str:
+    entry = (f"named_struct('settlementAmount', {J.amount_number('e.a', 'e.ka')}, "
+             f"'txnId', {J.text_value('e.t', 'e.kt')}, "
+             f"'txnInitTimestamp', {J.time_instant('e.ts', 'e.kts')})")
+    return f"coalesce(transform({ents}, e -> {entry}), CAST(array() AS {HISTORY_TYPE}))"
+
+
+def _profile_checks(text: str, v: str, obj: str, key: str, key_kind: str, keyobj: str, key_kinds: dict[str, str],
+                    value_kind: str, arr: str, ents: str) -> list[tuple[str, str]]:
+    checks = body_checks(text, v, obj)
+    checks.append((J.has_unknown(obj, PROFILE_FIELDS),
+                   f"concat('unknown field: ', array_join({J.unknown_names(obj, PROFILE_FIELDS)}, ','))"))
+    checks.append((f"(NOT {J.absent(key_kind)} AND {keyobj} IS NULL)", "'key is not an object'"))
+    checks.append((f"(NOT {J.absent(key_kind)} AND {J.has_unknown(keyobj, KEY_FIELDS)})",
                    f"concat('unknown key field: ', array_join({J.unknown_names(keyobj, KEY_FIELDS)}, ','))"))
     for f in KEY_FIELDS:
-        checks.append((J.text_bad(J.field(key, f)), J.quote(f"object or array in key field {f}")))
-    checks.append((f"(NOT {J.is_absent(value)} AND {hist} IS NULL)", "'history is not an array'"))
-    checks.append((f"coalesce(exists({hist}, e -> {J.as_object('e')} IS NULL), false)",
-                   "'history entry is not an object'"))
-    checks.append((f"coalesce(exists({hist}, e -> {J.has_unknown(J.as_object('e'), ENTRY_FIELDS)}), false)",
-                   "'unknown entry field'"))
-    checks.append((f"coalesce(exists({hist}, e -> {J.text_bad(J.field('e', 'txnId'))}), false)",
-                   "'object or array in entry field txnId'"))
-    checks.append((f"coalesce(exists({hist}, e -> {J.amount_bad(J.field('e', 'settlementAmount'))}), false)",
-                   "'entry settlementAmount is not a number'"))
-    checks.append((f"coalesce(exists({hist}, e -> {J.time_bad(J.field('e', 'txnInitTimestamp'))}), false)",
-                   "'entry txnInitTimestamp is not a valid time'"))
-    return J.first_problem(checks)
-
-
-def _entry_sql(e: str) -> str:
-    return (f"named_struct('settlementAmount', {J.amount_value(J.field(e, 'settlementAmount'))}, "
-            f"'txnId', {J.text_value(J.field(e, 'txnId'))}, "
-            f"'txnInitTimestamp', {J.time_value(J.field(e, 'txnInitTimestamp'))})")
+        checks.append((J.text_bad(key_kinds[f]), J.quote(f"object or array in key field {f}")))
+    checks.append((f"(NOT {J.absent(value_kind)} AND {arr} IS NULL)", "'history is not an array'"))
+    return checks + _entry_checks(ents)
 
 
-def key_field_sql(v: str, f: str) -> str:
-    return J.text_value(J.field(_key_sql(v), f))
-
+def decode_profiles(df: DataFrame, text: str = "value_text") -> DataFrame:
+    """Add ``bad_reason`` (null when valid), the key fields and ``value`` (the history).
 
-def history_sql(v: str) -> str:
-    """The parsed history in message order; a missing or null history is empty."""
-    return (f"coalesce(transform({_history_sql(v)}, e -> {_entry_sql('e')}), "
-            f"CAST(array() AS {HISTORY_TYPE}))")
+    Fields of a bad message are null: a partial parse never leaks. Each part of the message
+    is extracted once, in layers, and every rule reads those columns.
+    """
+    t = f"`{text}`"
+    step = df.select("*", F.expr(J.parse(t)).alias("_v"))
+    step = step.select("*", F.expr(J.as_object("_v")).alias("_obj"), F.expr(J.field("_v", "key")).alias("_key"),
+                       F.expr(J.field("_v", "value")).alias("_val"))
+    step = step.select("*", F.expr(J.kind("_key")).alias("_kkey"), F.expr(J.as_object("_key")).alias("_keyobj"),
+                       F.expr(J.kind("_val")).alias("_kval"), F.expr(J.as_array("_val")).alias("_arr"),
+                       *[F.expr(J.field("_key", f)).alias(f"_x_{f}") for f in KEY_FIELDS])
+    step = step.select("*", *[F.expr(J.kind(f"_x_{f}")).alias(f"_k_{f}") for f in KEY_FIELDS],
+                       F.expr(_entry_kinds_sql("_arr")).alias("_ents"))
+    checks = _profile_checks(t, "_v", "_obj", "_key", "_kkey", "_keyobj", {f: f"_k_{f}" for f in KEY_FIELDS},
+                             "_kval", "_arr", "_ents")
+    step = step.select("*", F.expr(J.first_problem(checks)).alias(REASON))
+    ok = F.col(REASON).isNull()
+    return step.select(
+        *df.columns, REASON,
+        *[F.when(ok, F.expr(J.text_value(f"_x_{f}", f"_k_{f}"))).alias(f) for f in KEY_FIELDS],
+        F.when(ok, F.expr(_history_value_sql("_ents"))).cast(HISTORY_TYPE).alias("value"),
+    )
 
 
 def profile_or_sentinel_sql(text: str) -> str:
-    """SQL turning message text into a profile struct, or the sentinel when it is bad."""
+    """SQL turning message text into a profile struct, or the sentinel when it is bad.
+
+    A single expression (parts are extracted inline), so it can be the body of a SQL function.
+    """
     v = J.parse(text)
+    obj = J.as_object(v)
+    key = J.field(v, "key")
+    val = J.field(v, "value")
+    arr = J.as_array(val)
+    ents = _entry_kinds_sql(arr)
+    key_x = {f: J.field(key, f) for f in KEY_FIELDS}
+    checks = _profile_checks(text, v, obj, key, J.kind(key), J.as_object(key),
+                             {f: J.kind(x) for f, x in key_x.items()}, J.kind(val), arr, ents)
     s = J.quote(SENTINEL_VALUE)
     sentinel = (f"named_struct('key', named_struct('accountNumber', {s}, 'IFSC_Code', {s}, 'profileType', {s}), "
                 f"'value', CAST(array() AS {HISTORY_TYPE}))")
-    parsed = (f"named_struct('key', named_struct({', '.join(f'{J.quote(f)}, {key_field_sql(v, f)}' for f in KEY_FIELDS)}), "
-              f"'value', {history_sql(v)})")
-    return f"CAST(CASE WHEN ({profile_reason_sql(text, v)}) IS NULL THEN {parsed} ELSE {sentinel} END AS {PROFILE_TYPE})"
-
-
-def decode_profiles(df: DataFrame, text: str = "value_text") -> DataFrame:
-    """Add ``bad_reason`` (null when valid), the key fields and ``value`` (the history).
-
-    Fields of a bad message are null: a partial parse never leaks.
-    """
-    step = df.withColumn("_v", F.expr(J.parse(f"`{text}`")))
-    step = step.withColumn(REASON, F.expr(profile_reason_sql(f"`{text}`", "_v")))
-    ok = f"{REASON} IS NULL"
-    return step.select(
-        *df.columns, REASON,
-        *[F.expr(f"CASE WHEN {ok} THEN {key_field_sql('_v', f)} END").alias(f) for f in KEY_FIELDS],
-        F.expr(f"CAST(CASE WHEN {ok} THEN {history_sql('_v')} END AS {HISTORY_TYPE})").alias("value"),
-    )
+    fields = ", ".join(f"{J.quote(f)}, {J.text_value(x, J.kind(x))}" for f, x in key_x.items())
+    parsed = f"named_struct('key', named_struct({fields}), 'value', {_history_value_sql(ents)})"
+    return f"CAST(CASE WHEN ({J.first_problem(checks)}) IS NULL THEN {parsed} ELSE {sentinel} END AS {PROFILE_TYPE})"
 
 
 def with_sentinel(decoded: DataFrame) -> DataFrame:

@@ -23,38 +23,23 @@ from paytrail.schemas import (TRANSACTION_AMOUNT_FIELDS, TRANSACTION_FIELDS,
 REASON = "bad_reason"
 
 
-def body_checks(text: str, v: str) -> list[tuple[str, str]]:
+def body_checks(text: str, v: str, obj: str) -> list[tuple[str, str]]:
     """Checks every JSON message body must pass, in order, before its fields are looked at."""
     return [
         (f"{text} IS NULL", "'null value'"),
         (f"trim(BOTH ' \\t\\r\\n' FROM {text}) = ''", "'empty or blank value'"),
         (f"{v} IS NULL AND startswith(ltrim(' \\t\\r\\n', {text}), '{{\\'')", "'single-quoted JSON'"),
         (f"{v} IS NULL", "'not valid JSON'"),
-        (f"{J.as_object(v)} IS NULL", "'not a JSON object'"),
+        (f"{obj} IS NULL", "'not a JSON object'"),
     ]
 
 
-def transaction_reason_sql(text: str, v: str) -> str:
-    """SQL for the first problem of a transaction message, null when it is valid."""
-    obj = J.as_object(v)
-    checks = body_checks(text, v)
-    checks.append((J.has_unknown(obj, TRANSACTION_FIELDS),
-                   f"concat('unknown field: ', array_join({J.unknown_names(obj, TRANSACTION_FIELDS)}, ','))"))
-    for f in TRANSACTION_TEXT_FIELDS:
-        checks.append((J.text_bad(J.field(v, f)), J.quote(f"object or array in text field {f}")))
-    for f in TRANSACTION_AMOUNT_FIELDS:
-        checks.append((J.amount_bad(J.field(v, f)), J.quote(f"amount {f} is not a number")))
-    checks.append((J.time_bad(J.field(v, "txnInitTimestamp")), "'txnInitTimestamp is not a valid time'"))
-    return J.first_problem(checks)
+def _fields(prefix: str, v: str, names: tuple[str, ...]) -> dict[str, str]:
+    return {f"_x_{prefix}{n}": J.field(v, n) for n in names}
 
 
-def _value_sql(v: str, f: str) -> str:
-    x = J.field(v, f)
-    if f in TRANSACTION_AMOUNT_FIELDS:
-        return J.amount_value(x)
-    if f == "txnInitTimestamp":
-        return J.time_value(x)
-    return J.text_value(x)
+def _kinds(prefix: str, names: tuple[str, ...]) -> dict[str, str]:
+    return {f"_k_{prefix}{n}": J.kind(f"_x_{prefix}{n}") for n in names}
 
 
 def decode_transactions(df: DataFrame, text: str = "value_text") -> DataFrame:
@@ -62,12 +47,31 @@ def decode_transactions(df: DataFrame, text: str = "value_text") -> DataFrame:
 
     Fields of a bad message are null, so a partial parse never leaks.
     """
-    step = df.withColumn("_v", F.expr(J.parse(f"`{text}`")))
-    step = step.withColumn(REASON, F.expr(transaction_reason_sql(f"`{text}`", "_v")))
-    return step.select(
-        *df.columns, REASON,
-        *[F.expr(f"CASE WHEN {REASON} IS NULL THEN {_value_sql('_v', f)} END").alias(f) for f in TRANSACTION_FIELDS],
+    t = f"`{text}`"
+    step = df.select("*", F.expr(J.parse(t)).alias("_v"))
+    step = step.select("*", F.expr(J.as_object("_v")).alias("_obj"),
+                       *[F.expr(e).alias(n) for n, e in _fields("", "_v", TRANSACTION_FIELDS).items()])
+    step = step.select("*", *[F.expr(e).alias(n) for n, e in _kinds("", TRANSACTION_FIELDS).items()])
+    amounts = {f: f"_a_{f}" for f in TRANSACTION_AMOUNT_FIELDS}
+    step = step.select(
+        "*",
+        *[F.expr(J.amount_number(f"_x_{f}", f"_k_{f}")).alias(a) for f, a in amounts.items()],
+        F.expr(J.time_instant("_x_txnInitTimestamp", "_k_txnInitTimestamp")).alias("_time"),
     )
+    checks = body_checks(t, "_v", "_obj")
+    checks.append((J.has_unknown("_obj", TRANSACTION_FIELDS),
+                   f"concat('unknown field: ', array_join({J.unknown_names('_obj', TRANSACTION_FIELDS)}, ','))"))
+    for f in TRANSACTION_TEXT_FIELDS:
+        checks.append((J.text_bad(f"_k_{f}"), J.quote(f"object or array in text field {f}")))
+    for f, a in amounts.items():
+        checks.append((f"{a} IS NULL", J.quote(f"amount {f} is not a number")))
+    checks.append((J.time_bad("_k_txnInitTimestamp", "_time"), "'txnInitTimestamp is not a valid time'"))
+    step = step.select("*", F.expr(J.first_problem(checks)).alias(REASON))
+    ok = F.col(REASON).isNull()
+    values = {f: F.expr(J.text_value(f"_x_{f}", f"_k_{f}")) for f in TRANSACTION_TEXT_FIELDS}
+    values.update({f: F.col(a) for f, a in amounts.items()})
+    values["txnInitTimestamp"] = F.col("_time")
+    return step.select(*df.columns, REASON, *[F.when(ok, values[f]).alias(f) for f in TRANSACTION_FIELDS])
 
 
 def fail_on_bad(df: DataFrame, what: str = "transaction message") -> DataFrame:
