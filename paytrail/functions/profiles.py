@@ -24,12 +24,16 @@ PROFILE_TYPE = f"struct<key:{KEY_TYPE},value:{HISTORY_TYPE}>"
 
 
 def _entry_kinds_sql(arr: str) -> str:
-    """Each history element with its object form and each field's variant and kind."""
-    parts = ["'o', " + J.as_object("e")]
-    for f, short in zip(ENTRY_FIELDS, ("a", "t", "ts")):
-        x = J.field("e", f)
-        parts.append(f"'{short}', {x}, 'k{short}', {J.kind(x)}")
-    return f"transform({arr}, e -> named_struct({', '.join(parts)}))"
+    """Each history element decoded in three steps, each reading the one before, so every
+    part is extracted once: its object form and field variants, their kinds, then values."""
+    fields = dict(zip(("a", "t", "ts"), ENTRY_FIELDS))
+    first = ", ".join([f"'o', {J.as_object('e')}"] + [f"'{s}', {J.field('e', f)}" for s, f in fields.items()])
+    step1 = f"transform({arr}, e -> named_struct({first}))"
+    second = ", ".join([f"'{s}', e.{s}" for s in ("o", *fields)] + [f"'k{s}', {J.kind(f'e.{s}')}" for s in fields])
+    step2 = f"transform({step1}, e -> named_struct({second}))"
+    third = (f"'o', e.o, 'kt', e.kt, 'kts', e.kts, 'am', {J.amount_number('e.a', 'e.ka')}, "
+             f"'tx', {J.text_value('e.t', 'e.kt')}, 'ti', {J.time_instant('e.ts', 'e.kts')}")
+    return f"transform({step2}, e -> named_struct({third}))"
 
 
 def _entry_checks(ents: str) -> list[tuple[str, str]]:
@@ -37,17 +41,14 @@ def _entry_checks(ents: str) -> list[tuple[str, str]]:
         (f"coalesce(exists({ents}, e -> e.o IS NULL), false)", "'history entry is not an object'"),
         (f"coalesce(exists({ents}, e -> {J.has_unknown('e.o', ENTRY_FIELDS)}), false)", "'unknown entry field'"),
         (f"coalesce(exists({ents}, e -> {J.text_bad('e.kt')}), false)", "'object or array in entry field txnId'"),
-        (f"coalesce(exists({ents}, e -> {J.amount_number('e.a', 'e.ka')} IS NULL), false)",
-         "'entry settlementAmount is not a number'"),
-        (f"coalesce(exists({ents}, e -> {J.time_bad('e.kts', J.time_instant('e.ts', 'e.kts'))}), false)",
+        (f"coalesce(exists({ents}, e -> e.am IS NULL), false)", "'entry settlementAmount is not a number'"),
+        (f"coalesce(exists({ents}, e -> {J.time_bad('e.kts', 'e.ti')}), false)",
          "'entry txnInitTimestamp is not a valid time'"),
     ]
 
 
 def _history_value_sql(ents: str) -> str:
-    entry = (f"named_struct('settlementAmount', {J.amount_number('e.a', 'e.ka')}, "
-             f"'txnId', {J.text_value('e.t', 'e.kt')}, "
-             f"'txnInitTimestamp', {J.time_instant('e.ts', 'e.kts')})")
+    entry = "named_struct('settlementAmount', e.am, 'txnId', e.tx, 'txnInitTimestamp', e.ti)"
     return f"coalesce(transform({ents}, e -> {entry}), CAST(array() AS {HISTORY_TYPE}))"
 
 

@@ -85,3 +85,15 @@ def fail_on_bad(df: DataFrame, what: str = "transaction message") -> DataFrame:
     bad = F.col(REASON).isNotNull()
     return df.select(*[F.when(bad, F.raise_error(where)).otherwise(F.col(c)).alias(c)
                        for c in df.columns if c != REASON])
+
+
+def keep_rows(df: DataFrame, condition) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, without letting the optimizer copy the
+    decoding expressions into the filter.
+
+    A plain ``where`` on a decoded column is pushed below the decoding projections with the
+    whole decoder inlined into it, so every message would be parsed several times. Emitting
+    each row through a generator (zero or one copy) keeps the decoded columns computed once.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))

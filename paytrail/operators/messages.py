@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paytrail.functions.profiles import decode_profiles, with_sentinel
 from paytrail.functions.timestamps import local_date
-from paytrail.functions.transactions import REASON, decode_transactions, fail_on_bad
+from paytrail.functions.transactions import REASON, decode_transactions, fail_on_bad, keep_rows
 from paytrail.schemas import KEY_FIELDS, TRANSACTION_FIELDS
 
 ARRIVAL = ["append_ts", "topic_partition", "topic_offset"]
@@ -16,14 +16,14 @@ ARRIVAL = ["append_ts", "topic_partition", "topic_offset"]
 def valid_transactions(bodies: DataFrame) -> DataFrame:
     """Typed transactions of every valid message; bad ones are left out."""
     dec = decode_transactions(bodies)
-    return dec.where(F.col(REASON).isNull()).select(
+    return keep_rows(dec, F.col(REASON).isNull()).select(
         "topic_partition", "topic_offset", "append_ts", *TRANSACTION_FIELDS)
 
 
 def quarantined(bodies: DataFrame, decode=decode_transactions) -> DataFrame:
     """Every bad message with its raw bytes and the first problem found."""
     dec = decode(bodies)
-    return dec.where(F.col(REASON).isNotNull()).select(
+    return keep_rows(dec, F.col(REASON).isNotNull()).select(
         "topic_partition", "topic_offset", "append_ts", "raw_value", F.col(REASON).alias("reason"))
 
 
@@ -65,7 +65,7 @@ def landed_copies(records: DataFrame, topic: str) -> DataFrame:
 def parsed_profiles(bodies: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid profile messages as key fields plus history; bad ones are left out."""
     dec = decode_profiles(bodies)
-    return dec.where(F.col(REASON).isNull()).select("topic_partition", "topic_offset", *(keep or []),
+    return keep_rows(dec, F.col(REASON).isNull()).select("topic_partition", "topic_offset", *(keep or []),
                                                     *KEY_FIELDS, "value")
 
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail import storage
-from paytrail.functions.profiles import decode_profiles
-from paytrail.functions.transactions import REASON, decode_transactions
+from paytrail.functions.transactions import REASON, decode_transactions, keep_rows
 from paytrail.operators import history as H
 from paytrail.operators.entries import payer_entries
 from paytrail.operators.ordered import null_safe_join
@@ -59,11 +58,17 @@ def count_trigger_profiles_stream(spark: SparkSession, tables_dir: str, every_n:
     return spark.read.parquet(f"{work}/out")
 
 
+# Enough of a published profile to name it: its key and the length of its history. The body
+# was written by this library's serializer, so a plain JSON read suffices.
+_PUBLISHED_SHAPE = ("key struct<accountNumber:string,IFSC_Code:string,profileType:string>, "
+                    "value array<struct<txnId:string>>")
+
+
 def published_profiles(spark: SparkSession, messages_path: str) -> DataFrame:
-    """Published profile messages decoded back: key fields, history length and JSON body."""
+    """Published profile messages read back: key fields, history length and JSON body."""
     msgs = J.read_messages(spark, messages_path).select(F.col("value").cast("string").alias("profile_json"))
-    dec = decode_profiles(msgs, text="profile_json")
-    return dec.select(*KEY, F.size("value").cast("int").alias("history_length"), "profile_json")
+    shaped = msgs.select("profile_json", F.from_json("profile_json", _PUBLISHED_SHAPE).alias("_p"))
+    return shaped.select("_p.key.*", F.size("_p.value").cast("int").alias("history_length"), "profile_json")
 
 
 def run_builder(spark: SparkSession, tables_dir: str, work: str) -> str:
@@ -138,10 +143,10 @@ def replay_backfill_job(spark: SparkSession, tables_dir: str, every_n: int = DEF
     """Count-trigger profiles of JSON-lines backfill files in file order; bad lines quarantined."""
     records = replay_records(read_table(spark, tables_dir, "replay_lines"))
     decoded = decode_transactions(records, text="record_text")
-    decoded.where(F.col(REASON).isNotNull()).select(
+    keep_rows(decoded, F.col(REASON).isNotNull()).select(
         "file_name", "line_no", "record_text", F.col(REASON).alias("reason")).write.parquet(
         storage.new_work_dir(spark, "replay-quarantine"))
-    valid = decoded.where(F.col(REASON).isNull())
+    valid = keep_rows(decoded, F.col(REASON).isNull())
     profiles = H.count_trigger_profiles(payer_entries(valid, carry=["replay_order"]), every_n, order="replay_order")
     lines = valid.select(F.col("replay_order").alias("fire_seq"), "file_name", "line_no")
     return profiles.join(lines, "fire_seq").select(*KEY, "history_length", "file_name", "line_no", "value")

@@ -24,9 +24,13 @@ KEY = ["accountNumber", "IFSC_Code", "profileType"]
 ARRIVAL = ["arrival_us", "topic_partition", "topic_offset"]
 
 _STATE_ENTRY = "settlementAmount double, txnId string, ts_us long"
-_OUTPUT = ("accountNumber string, IFSC_Code string, profileType string, history_length int, "
-           "fire_partition int, fire_offset long, fire_arrival_us long, "
-           "value array<struct<settlementAmount:double,txnId:string,ts_us:long>>")
+# Per key and micro-batch: the firings of this batch and the history up to the last one,
+# as flat arrays (cheap to hand over from Python); Spark builds one profile per firing.
+_OUTPUT = ("accountNumber string, IFSC_Code string, profileType string, "
+           "fire_n array<int>, fire_partition array<int>, fire_offset array<long>, fire_arrival_us array<long>, "
+           "amounts array<double>, txn_ids array<string>, ts_us array<long>")
+_COLUMNS = ["accountNumber", "IFSC_Code", "profileType", "fire_n", "fire_partition", "fire_offset",
+            "fire_arrival_us", "amounts", "txn_ids", "ts_us"]
 
 
 def _none(x):
@@ -47,28 +51,30 @@ class CountTriggerProcessor(StatefulProcessor):
         batch = pd.concat(list(rows), ignore_index=True).sort_values(ARRIVAL, kind="stable")
         seen = int(self.count.get()[0]) if self.count.exists() else 0
         total = seen + len(batch)
-        new_entries = [(float(a) if not pd.isna(a) else 0.0, _none(t), None if pd.isna(ts) else int(ts))
-                       for a, t, ts in zip(batch["settlementAmount"], batch["txnId"], batch["ts_us"])]
-        out = []
+        amounts = [0.0 if pd.isna(a) else float(a) for a in batch["settlementAmount"]]
+        txn_ids = [_none(t) for t in batch["txnId"]]
+        times = [None if pd.isna(ts) else int(ts) for ts in batch["ts_us"]]
         if total // self.every_n > seen // self.every_n:
-            history = list(self.history.get()) if seen else []
-            parts = batch["topic_partition"].tolist()
-            offsets = batch["topic_offset"].tolist()
-            arrivals = batch["arrival_us"].tolist()
-            for i, entry in enumerate(new_entries):
-                history.append(entry)
-                n = seen + i + 1
-                if n % self.every_n == 0:
-                    out.append({
-                        "accountNumber": key[0], "IFSC_Code": key[1], "profileType": key[2],
-                        "history_length": n, "fire_partition": int(parts[i]), "fire_offset": int(offsets[i]),
-                        "fire_arrival_us": int(arrivals[i]),
-                        "value": [{"settlementAmount": e[0], "txnId": e[1], "ts_us": e[2]} for e in history],
-                    })
-        self.history.appendList(new_entries)
+            first = (seen // self.every_n + 1) * self.every_n
+            fired = list(range(first, total + 1, self.every_n))
+            idx = [n - seen - 1 for n in fired]
+            stored = list(self.history.get()) if seen else []
+            last = fired[-1] - seen
+            out = pd.DataFrame({
+                "accountNumber": [key[0]], "IFSC_Code": [key[1]], "profileType": [key[2]],
+                "fire_n": [fired],
+                "fire_partition": [[int(batch["topic_partition"].iat[i]) for i in idx]],
+                "fire_offset": [[int(batch["topic_offset"].iat[i]) for i in idx]],
+                "fire_arrival_us": [[int(batch["arrival_us"].iat[i]) for i in idx]],
+                "amounts": [[e[0] for e in stored] + amounts[:last]],
+                "txn_ids": [[e[1] for e in stored] + txn_ids[:last]],
+                "ts_us": [[e[2] for e in stored] + times[:last]],
+            })
+        else:
+            out = pd.DataFrame(columns=_COLUMNS)
+        self.history.appendList(list(zip(amounts, txn_ids, times)))
         self.count.update((total,))
-        yield pd.DataFrame(out, columns=["accountNumber", "IFSC_Code", "profileType", "history_length",
-                                         "fire_partition", "fire_offset", "fire_arrival_us", "value"])
+        yield out
 
     def close(self) -> None:
         pass
@@ -90,9 +96,14 @@ def count_trigger_stream(entries: DataFrame, every_n: int = DEFAULT_EVERY_N) ->
     fired = prepared.groupBy(*KEY).transformWithStateInPandas(
         statefulProcessor=CountTriggerProcessor(every_n), outputStructType=_OUTPUT,
         outputMode="Append", timeMode="None")
-    return fired.select(
+    history = F.arrays_zip(F.col("amounts").alias("a"), F.col("txn_ids").alias("t"), F.col("ts_us").alias("u"))
+    firings = fired.select(
+        *KEY, history.alias("_h"),
+        F.inline(F.arrays_zip(F.col("fire_n").alias("history_length"), F.col("fire_partition").alias("fire_partition"),
+                              F.col("fire_offset").alias("fire_offset"), F.col("fire_arrival_us").alias("_arr"))))
+    return firings.select(
         *KEY, "history_length", "fire_partition", "fire_offset",
-        F.timestamp_micros("fire_arrival_us").alias("fire_append_ts"),
-        F.transform("value", lambda e: F.struct(
-            e["settlementAmount"].alias("settlementAmount"), e["txnId"].alias("txnId"),
-            F.timestamp_micros(e["ts_us"]).alias("txnInitTimestamp"))).alias("value"))
+        F.timestamp_micros("_arr").alias("fire_append_ts"),
+        F.transform(F.slice("_h", 1, F.col("history_length")), lambda e: F.struct(
+            e["a"].alias("settlementAmount"), e["t"].alias("txnId"),
+            F.timestamp_micros(e["u"]).alias("txnInitTimestamp"))).alias("value"))
