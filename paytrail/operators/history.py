@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytrail.operators.ordered import HOT_KEY_ROWS, null_safe_join, ordered_lists
+from paytrail.operators.ordered import HOT_KEY_ROWS, null_safe_join, ordered_lists, ordered_lists_split
 from paytrail.schemas import DEFAULT_EVERY_N, HISTORY
 
 KEY = ["accountNumber", "IFSC_Code", "profileType"]
@@ -76,21 +76,28 @@ def count_trigger_profiles(entries: DataFrame, every_n: int = DEFAULT_EVERY_N, o
 
     Columns: key fields, ``history_length`` n, ``fire_seq`` (order value of entry n) and
     ``value`` (entries 1..n). Output is quadratic in a key's entry count and is not capped.
-    The firings of keys with heavy copy work are spread over several tasks; each such task
-    gets its own copy of the key's history.
+    When the largest key's copy work fits one task, each key's firings are sliced from its
+    history where it was built; otherwise every key's firings are spread over several tasks,
+    each holding its own copy of that key's history.
     """
     if every_n < 1:
         raise ValueError("every_n must be at least 1")
     n = F.lit(every_n)
-    h = _histories(entries, order, keys, hot_rows).where(F.col("_n") >= n)
+    h, split = ordered_lists_split(entries, keys, order, entry_struct(), items="value", hot_rows=hot_rows)
+    h = h.where(F.col("_n") >= n)
     fired = F.floor(F.col("_n") / n)
+    lengths = F.sequence(n.cast("long"), (fired * n).cast("long"), n.cast("long"))
+    largest = split.max_rows // every_n
+    if every_n * largest * (largest + 1) // 2 <= copies_per_task:
+        firings = h.select(*keys, "_orders", "value", F.explode(lengths).alias("history_length"))
+        return firings.select(
+            *keys, F.col("history_length").cast("int").alias("history_length"),
+            F.element_at("_orders", F.col("history_length").cast("int")).alias("fire_seq"),
+            F.slice("value", 1, F.col("history_length").cast("int")).alias("value"))
     work = n * fired * (fired + 1) / 2
     splits = F.greatest(F.lit(1), F.least(F.lit(MAX_SPLITS_PER_KEY), F.ceil(work / F.lit(copies_per_task)))).cast("int")
     h = h.withColumn("_splits", splits)
-    firings = h.select(
-        *keys, "_splits", "_orders",
-        F.explode(F.sequence(n.cast("long"), (fired * n).cast("long"), n.cast("long"))).alias("history_length"),
-    ).select(
+    firings = h.select(*keys, "_splits", "_orders", F.explode(lengths).alias("history_length")).select(
         *keys,
         F.pmod((F.col("history_length") / n).cast("long"), F.col("_splits")).alias("_salt"),
         F.col("history_length").cast("int").alias("history_length"),

@@ -60,6 +60,7 @@ class KeySplit:
     hot: DataFrame | None
     hot_count: int
     bucket_count: int
+    max_rows: int = 0
 
     @property
     def split(self) -> bool:
@@ -81,10 +82,15 @@ def split_hot_keys(df: DataFrame, keys: list[str], order: str | list[str],
     hot = stats.where(F.col("_n") > hot_rows).withColumn(
         "_nb", F.ceil(F.col("_n") / F.lit(hot_rows)).cast("long")
     )
-    sizes = hot.agg(F.count(F.lit(1)).alias("k"), F.coalesce(F.sum("_nb"), F.lit(0)).alias("b")).first()
-    hot_count, bucket_count = int(sizes["k"]), int(sizes["b"])
+    is_hot = F.col("_n") > hot_rows
+    sizes = stats.agg(
+        F.count(F.when(is_hot, F.lit(1))).alias("k"),
+        F.coalesce(F.sum(F.when(is_hot, F.ceil(F.col("_n") / F.lit(hot_rows)))), F.lit(0)).alias("b"),
+        F.coalesce(F.max("_n"), F.lit(0)).alias("m"),
+    ).first()
+    hot_count, bucket_count, max_rows = int(sizes["k"]), int(sizes["b"]), int(sizes["m"])
     if hot_count == 0:
-        return KeySplit(df.drop("_rv").withColumn(BUCKET, F.lit(0).cast("long")), keys, order, None, 0, 0)
+        return KeySplit(df.drop("_rv").withColumn(BUCKET, F.lit(0).cast("long")), keys, order, None, 0, 0, max_rows)
     tagged = null_safe_join(df, hot.select(*keys, "_lo", "_hi", "_nb"), keys, "left",
                             broadcast_right=hot_count <= BROADCAST_MAX_ROWS)
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
@@ -93,7 +99,7 @@ def split_hot_keys(df: DataFrame, keys: list[str], order: str | list[str],
         F.floor((F.col("_rv") - F.col("_lo")).cast("double") * F.col("_nb") / span).cast("long"),
     )
     tagged = tagged.withColumn(BUCKET, F.when(F.col("_nb").isNull(), F.lit(0)).otherwise(bucket).cast("long"))
-    return KeySplit(tagged.drop("_lo", "_hi", "_nb", "_rv"), keys, order, hot, hot_count, bucket_count)
+    return KeySplit(tagged.drop("_lo", "_hi", "_nb", "_rv"), keys, order, hot, hot_count, bucket_count, max_rows)
 
 
 def positions(df: DataFrame, keys: list[str], order: str | list[str], *, sums: dict[str, Column] | None = None,
@@ -140,6 +146,12 @@ def positions(df: DataFrame, keys: list[str], order: str | list[str], *, sums: d
 
 def ordered_lists(df: DataFrame, keys: list[str], order: str | list[str], item: Column, *,
                   items: str = "items", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """See :func:`ordered_lists_split`; this returns only the lists."""
+    return ordered_lists_split(df, keys, order, item, items=items, hot_rows=hot_rows)[0]
+
+
+def ordered_lists_split(df: DataFrame, keys: list[str], order: str | list[str], item: Column, *,
+                        items: str = "items", hot_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, KeySplit]:
     """One row per key: ``items``, the key's ``item`` values in ``order``, plus ``_n`` (count),
     ``_last`` (highest order value) and ``_orders`` (the order values, aligned with items).
 
@@ -156,10 +168,11 @@ def ordered_lists(df: DataFrame, keys: list[str], order: str | list[str], item:
         grouped = parts.groupBy(*keys).agg(
             F.array_sort(F.collect_list(F.struct(F.col(BUCKET).alias("b"), F.col("_l").alias("l")))).alias("_p")
         ).select(*keys, F.flatten(F.transform("_p", lambda p: p["l"])).alias("_l"))
-    return grouped.select(
+    lists = grouped.select(
         *keys,
         F.transform("_l", lambda x: x["i"]).alias(items),
         F.transform("_l", lambda x: x["o"]).alias("_orders"),
         F.size("_l").cast("long").alias("_n"),
         F.element_at("_l", -1)["o"].alias("_last"),
     )
+    return lists, ks
