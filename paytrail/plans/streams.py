@@ -150,3 +150,14 @@ def replay_backfill_job(spark: SparkSession, tables_dir: str, every_n: int = DEF
     profiles = H.count_trigger_profiles(payer_entries(valid, carry=["replay_order"]), every_n, order="replay_order")
     lines = valid.select(F.col("replay_order").alias("fire_seq"), "file_name", "line_no")
     return profiles.join(lines, "fire_seq").select(*KEY, "history_length", "file_name", "line_no", "value")
+
+
+# Reference SQL (DuckDB dialect) for the backfill source: cleaned lines and their rank.
+BOUNDED_REPLAY_SOURCE_SQL = """
+WITH cleaned AS (
+  SELECT file_name, line_no,
+         regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', '') AS record_text
+  FROM replay_lines)
+SELECT file_name, line_no, row_number() OVER (ORDER BY file_name, line_no) AS replay_order, record_text
+FROM cleaned WHERE NOT regexp_matches(record_text, '^\\s*$')
+"""

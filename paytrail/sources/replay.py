@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paytrail.operators.ordered import BROADCAST_MAX_ROWS, positions
+from paytrail.operators.ordered import BROADCAST_MAX_ROWS, HOT_KEY_ROWS, positions
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -23,7 +23,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     Spark's text reader does not number lines, so each file is read whole (``wholetext``)
     and split on new lines; a backfill file must therefore fit in one task's memory.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file_name"), F.col("value"))
     lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("_i", "line"))
     return lines.select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
@@ -34,11 +34,11 @@ def clean_line(line: str = "line"):
     return F.regexp_replace(no_bom, "\r\\z", "")
 
 
-def replay_records(lines: DataFrame) -> DataFrame:
+def replay_records(lines: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Kept lines with ``record_text`` (the cleaned line) and ``replay_order`` (1-based)."""
     kept = lines.select("file_name", "line_no", clean_line().alias("record_text")).where(
         ~F.col("record_text").rlike("^\\s*$"))
-    ranked = positions(kept, ["file_name"], "line_no", position="_in_file")
+    ranked = positions(kept, ["file_name"], "line_no", position="_in_file", hot_rows=hot_rows)
     per_file = kept.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("file_name", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
