@@ -215,3 +215,29 @@ class ProfileTable:
         storage.mkdirs(self.spark, self.path)
         storage.write_text(self.spark, marker, json.dumps({"checkpoint": checkpoint.rstrip("/"), "first_batch": first}))
         return first
+
+
+def hudi_options(table_name: str, *, shuffle_parallelism: int | None = None) -> dict[str, str]:
+    """Settings for keeping the profile table in Hudi where its connector is installed.
+
+    Merge-on-read, upsert by account number within each profileType partition, later
+    writes winning whole (no payload merge). The record key is the account number, as in
+    the Parquet table's identity.
+    """
+    opts = {
+        "hoodie.table.name": table_name,
+        "hoodie.datasource.write.table.type": "MERGE_ON_READ",
+        "hoodie.datasource.write.operation": "upsert",
+        "hoodie.datasource.write.recordkey.field": "key.accountNumber",
+        "hoodie.datasource.write.partitionpath.field": "profileType",
+        "hoodie.datasource.write.precombine.field": "seq",
+        "hoodie.datasource.write.hive_style_partitioning": "true",
+    }
+    if shuffle_parallelism:
+        opts["hoodie.upsert.shuffle.parallelism"] = str(shuffle_parallelism)
+    return opts
+
+
+def write_hudi(profiles: DataFrame, path: str, table_name: str) -> None:
+    """Upsert one precombined batch of profiles into a Hudi table (connector required)."""
+    _stored_rows(profiles).write.format("hudi").options(**hudi_options(table_name)).mode("append").save(path)

@@ -70,3 +70,11 @@ def test_partitioned_write_prunes(spark, sf01):
     assert payee.count() == current.where(F.col("profileType") == "Payee").count()
     plan = payee._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(profileType" in plan
+
+
+def test_hudi_settings_name_the_table_identity():
+    from paytrail.operators.table import hudi_options
+    opts = hudi_options("profiles")
+    assert opts["hoodie.datasource.write.recordkey.field"] == "key.accountNumber"
+    assert opts["hoodie.datasource.write.partitionpath.field"] == "profileType"
+    assert opts["hoodie.datasource.write.table.type"] == "MERGE_ON_READ"
