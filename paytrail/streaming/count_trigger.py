@@ -1,10 +1,14 @@
 """The count trigger on a stream: per-key history state that never expires.
 
-Each key keeps its entries in a RocksDB-backed ``ListState`` (appends do not rewrite the
-list) and its entry count in a ``ValueState``. Within a micro-batch a key's new rows are
-sorted into arrival order; the stored history is read only when the batch fires the key,
-which may happen several times in one batch. No watermark and no TTL: nothing is late and
-nothing is dropped, so state grows with the number of keys and their history lengths.
+``applyInPandasWithState`` keeps, per key, the entry count and the history (amounts,
+transaction ids and times as flat arrays) in the state store (RocksDB when configured).
+Within a micro-batch a key's new rows are sorted into arrival order and appended; each
+firing in the batch is noted, and the key's history up to its last firing is emitted once.
+Spark then cuts one profile per firing from it, so the quadratic output is built JVM-side.
+No watermark and no timeout: nothing is late and nothing is dropped, so state grows with
+the number of keys and their history lengths. A key fires in almost every batch it appears
+in (every second entry), so its whole history is read per batch regardless of how state is
+stored; keeping it as one value avoids a round trip per state operation.
 """
 
 from __future__ import annotations
@@ -16,68 +20,53 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paytrail.schemas import DEFAULT_EVERY_N
 
 KEY = ["accountNumber", "IFSC_Code", "profileType"]
 ARRIVAL = ["arrival_us", "topic_partition", "topic_offset"]
 
-_STATE_ENTRY = "settlementAmount double, txnId string, ts_us long"
-# Per key and micro-batch: the firings of this batch and the history up to the last one,
-# as flat arrays (cheap to hand over from Python); Spark builds one profile per firing.
+_STATE = "n long, amounts array<double>, txn_ids array<string>, ts_us array<long>"
+# Per key and micro-batch: the firings of this batch and the history up to the last one.
 _OUTPUT = ("accountNumber string, IFSC_Code string, profileType string, "
            "fire_n array<int>, fire_partition array<int>, fire_offset array<long>, fire_arrival_us array<long>, "
            "amounts array<double>, txn_ids array<string>, ts_us array<long>")
-_COLUMNS = ["accountNumber", "IFSC_Code", "profileType", "fire_n", "fire_partition", "fire_offset",
-            "fire_arrival_us", "amounts", "txn_ids", "ts_us"]
 
 
 def _none(x):
     return None if pd.isna(x) else x
 
 
-class CountTriggerProcessor(StatefulProcessor):
-    """Emit the key's whole history at every Nth entry, in arrival order."""
+def count_trigger_state(every_n: int):
+    """The per-key state function: append this batch's entries and report its firings."""
 
-    def __init__(self, every_n: int = DEFAULT_EVERY_N):
-        self.every_n = every_n
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.history = handle.getListState("history", _STATE_ENTRY)
-        self.count = handle.getValueState("count", "n long")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(ARRIVAL, kind="stable")
-        seen = int(self.count.get()[0]) if self.count.exists() else 0
+    def update(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(frames), ignore_index=True).sort_values(ARRIVAL, kind="stable")
+        if state.exists:
+            seen, amounts, txn_ids, times = state.get
+            amounts, txn_ids, times = list(amounts), list(txn_ids), list(times)
+        else:
+            seen, amounts, txn_ids, times = 0, [], [], []
+        amounts += [0.0 if pd.isna(a) else float(a) for a in batch["settlementAmount"]]
+        txn_ids += [_none(t) for t in batch["txnId"]]
+        times += [None if pd.isna(ts) else int(ts) for ts in batch["ts_us"]]
         total = seen + len(batch)
-        amounts = [0.0 if pd.isna(a) else float(a) for a in batch["settlementAmount"]]
-        txn_ids = [_none(t) for t in batch["txnId"]]
-        times = [None if pd.isna(ts) else int(ts) for ts in batch["ts_us"]]
-        if total // self.every_n > seen // self.every_n:
-            first = (seen // self.every_n + 1) * self.every_n
-            fired = list(range(first, total + 1, self.every_n))
-            idx = [n - seen - 1 for n in fired]
-            stored = list(self.history.get()) if seen else []
-            last = fired[-1] - seen
-            out = pd.DataFrame({
+        state.update((total, amounts, txn_ids, times))
+        if total // every_n > seen // every_n:
+            fired = list(range((seen // every_n + 1) * every_n, total + 1, every_n))
+            rows = [n - seen - 1 for n in fired]
+            last = fired[-1]
+            yield pd.DataFrame({
                 "accountNumber": [key[0]], "IFSC_Code": [key[1]], "profileType": [key[2]],
                 "fire_n": [fired],
-                "fire_partition": [[int(batch["topic_partition"].iat[i]) for i in idx]],
-                "fire_offset": [[int(batch["topic_offset"].iat[i]) for i in idx]],
-                "fire_arrival_us": [[int(batch["arrival_us"].iat[i]) for i in idx]],
-                "amounts": [[e[0] for e in stored] + amounts[:last]],
-                "txn_ids": [[e[1] for e in stored] + txn_ids[:last]],
-                "ts_us": [[e[2] for e in stored] + times[:last]],
+                "fire_partition": [[int(batch["topic_partition"].iat[i]) for i in rows]],
+                "fire_offset": [[int(batch["topic_offset"].iat[i]) for i in rows]],
+                "fire_arrival_us": [[int(batch["arrival_us"].iat[i]) for i in rows]],
+                "amounts": [amounts[:last]], "txn_ids": [txn_ids[:last]], "ts_us": [times[:last]],
             })
-        else:
-            out = pd.DataFrame(columns=_COLUMNS)
-        self.history.appendList(list(zip(amounts, txn_ids, times)))
-        self.count.update((total,))
-        yield out
 
-    def close(self) -> None:
-        pass
+    return update
 
 
 def count_trigger_stream(entries: DataFrame, every_n: int = DEFAULT_EVERY_N) -> DataFrame:
@@ -87,15 +76,14 @@ def count_trigger_stream(entries: DataFrame, every_n: int = DEFAULT_EVERY_N) ->
     ``topic_offset``. Output: key fields, ``history_length``, the firing record's position
     (``fire_partition``, ``fire_offset``, ``fire_append_ts``) and ``value``, the history.
     """
-    # Ship the processor's code with the query, so executors need not have this package installed.
+    # Ship the state function's code with the query, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     prepared = entries.select(
         *KEY, "settlementAmount", "txnId",
         F.unix_micros("txnInitTimestamp").alias("ts_us"),
         F.unix_micros("append_ts").alias("arrival_us"), "topic_partition", "topic_offset")
-    fired = prepared.groupBy(*KEY).transformWithStateInPandas(
-        statefulProcessor=CountTriggerProcessor(every_n), outputStructType=_OUTPUT,
-        outputMode="Append", timeMode="None")
+    fired = prepared.groupBy(*KEY).applyInPandasWithState(
+        count_trigger_state(every_n), _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
     history = F.arrays_zip(F.col("amounts").alias("a"), F.col("txn_ids").alias("t"), F.col("ts_us").alias("u"))
     firings = fired.select(
         *KEY, history.alias("_h"),
