@@ -161,3 +161,29 @@ WITH cleaned AS (
 SELECT file_name, line_no, row_number() OVER (ORDER BY file_name, line_no) AS replay_order, record_text
 FROM cleaned WHERE NOT regexp_matches(record_text, '^\\s*$')
 """
+
+ARCHIVE_BACKFILL_JOB_SQL = """
+WITH e AS (
+  SELECT payer_account_number AS a, payer_ifsc_code AS i, seq,
+         {'settlementAmount': payer_settlement_amount, 'txnId': txnId, 'txnInitTimestamp': txnInitTimestamp} AS entry,
+         row_number() OVER (PARTITION BY payer_account_number, payer_ifsc_code ORDER BY seq) AS p,
+         count(*) OVER (PARTITION BY payer_account_number, payer_ifsc_code) AS n
+  FROM txn_archive WHERE payer_account_number IS NOT NULL AND payer_account_number <> ''),
+h AS (SELECT a, i, list(entry ORDER BY seq) AS l FROM e GROUP BY a, i),
+last AS (SELECT e.a, e.i, e.seq AS fire_seq, h.l[1:e.p] AS value
+         FROM e JOIN h ON e.a = h.a AND e.i IS NOT DISTINCT FROM h.i
+         WHERE e.n >= 2 AND e.p = (e.n // 2) * 2),
+fresh AS (SELECT 'Payer' AS profileType, a AS accountNumber, i AS IFSC_Code, value,
+                 row_number() OVER (PARTITION BY a ORDER BY fire_seq DESC) AS rk FROM last),
+stored AS (
+  SELECT profileType, key.accountNumber AS accountNumber, key.IFSC_Code AS IFSC_Code, value, batch_id,
+         row_number() OVER (PARTITION BY profileType, key.accountNumber ORDER BY batch_id DESC, seq DESC) AS rk
+  FROM profile_versions)
+SELECT profileType, accountNumber, IFSC_Code, value, (SELECT max(batch_id) + 1 FROM profile_versions) AS batch_id
+FROM fresh WHERE rk = 1
+UNION ALL
+SELECT s.profileType, s.accountNumber, s.IFSC_Code, s.value, s.batch_id FROM stored s
+WHERE s.rk = 1 AND NOT EXISTS (
+  SELECT 1 FROM fresh f WHERE f.rk = 1 AND f.profileType = s.profileType
+                          AND f.accountNumber IS NOT DISTINCT FROM s.accountNumber)
+"""

@@ -14,6 +14,12 @@ def test_bounded_replay_source_matches_sql(spark, scale):
     assert_matches_sql(streams.bounded_replay_source(spark, tables), tables, streams.BOUNDED_REPLAY_SOURCE_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_archive_backfill_matches_sql(spark, scale):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(streams.archive_backfill_job(spark, tables), tables, streams.ARCHIVE_BACKFILL_JOB_SQL)
+
+
 def test_json_lines_files_are_read_in_order(spark):
     folder = tempfile.mkdtemp(prefix="paytrail-backfill-")
     # Made-up backfill files: a byte-order mark, Windows line ends, blank lines.

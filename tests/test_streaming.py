@@ -106,3 +106,17 @@ def test_loader_resume_and_replay(spark, sf01):
     cols = ["profileType", "accountNumber", "IFSC_Code", "value"]
     assert sorted(map(tuple, whole.current().select(cols).collect())) == sorted(
         map(tuple, table.current().select(cols).collect()))
+
+
+def test_end_to_end_table_holds_each_identitys_last_profile(spark, sf001):
+    from paytrail.plans.streams import end_to_end_profile_table
+    got = end_to_end_profile_table(spark, sf001)
+    fired = _batch_profiles(spark, sf001).where("accountNumber IS NOT NULL AND accountNumber != ''")
+    valid = valid_transactions(record_bodies(spark.read.parquet(f"{sf001}/txn_messages.parquet")))
+    arrival = valid.select("topic_partition", "topic_offset", "append_ts").withColumnRenamed(
+        "topic_partition", "fire_partition").withColumnRenamed("topic_offset", "fire_offset")
+    last = fired.join(arrival, ["fire_partition", "fire_offset"]).groupBy("profileType", "accountNumber").agg(
+        F.max_by(F.struct("IFSC_Code", "value"), F.struct("append_ts", "fire_partition", "fire_offset")).alias("w"))
+    want = last.select("profileType", "accountNumber", "w.IFSC_Code", "w.value")
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(got.columns)).count() == 0
