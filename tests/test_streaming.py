@@ -120,3 +120,22 @@ def test_end_to_end_table_holds_each_identitys_last_profile(spark, sf001):
     want = last.select("profileType", "accountNumber", "w.IFSC_Code", "w.value")
     assert got.count() == want.count()
     assert got.exceptAll(want.select(got.columns)).count() == 0
+
+
+def test_loader_table_is_latest_message_over_stored_versions(spark, sf01):
+    from paytrail.plans import messages, streams, table
+    loaded = {(r.profileType, r.accountNumber): (r.IFSC_Code, r.value)
+              for r in streams.profile_loader_job(spark, sf01).collect()}
+    stored = {(r.profileType, r.accountNumber): (r.IFSC_Code, r.value)
+              for r in table.current_profiles(spark, sf01).collect()}
+    arrival = {(r.topic_partition, r.topic_offset): r.append_ts
+               for r in spark.read.parquet(f"{sf01}/profile_messages.parquet").collect()}
+    latest = {}
+    for r in messages.malformed_profile_sentinel(spark, sf01).collect():
+        order = (arrival[(r.topic_partition, r.topic_offset)], r.topic_partition, r.topic_offset)
+        ident = (r.profileType, r.accountNumber)
+        if ident not in latest or order > latest[ident][0]:
+            latest[ident] = (order, (r.IFSC_Code, r.value))
+    want = dict(stored)
+    want.update({k: v for k, (_, v) in latest.items()})
+    assert loaded == want
