@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 200_000
 # A side is broadcast only when its counted size is at most this many rows.
 BROADCAST_MAX_ROWS = 1_000_000
+# A hot key's order values are cut at this many approximate quantiles first, and each
+# quantile range is then divided evenly, so clustered values still give even buckets.
+QUANTILE_RANGES = 64
 
 BUCKET = "_bucket"
 
@@ -72,7 +75,9 @@ def split_hot_keys(df: DataFrame, keys: list[str], order: str | list[str],
     """Tag every row with ``_bucket``: 0 for ordinary keys, a range number for hot keys.
 
     One small job counts the hot keys and their buckets; that count decides whether the
-    hot-key table is broadcast (bounded size) or joined by a shuffle.
+    hot-key table is broadcast (bounded size) or joined by a shuffle. A hot key's buckets
+    follow approximate quantiles of its order values, each quantile range divided evenly,
+    and never decrease along the order.
     """
     order = _order_cols(order)
     df = df.withColumn("_rv", _range_value(df, order))
@@ -91,15 +96,23 @@ def split_hot_keys(df: DataFrame, keys: list[str], order: str | list[str],
     hot_count, bucket_count, max_rows = int(sizes["k"]), int(sizes["b"]), int(sizes["m"])
     if hot_count == 0:
         return KeySplit(df.drop("_rv").withColumn(BUCKET, F.lit(0).cast("long")), keys, order, None, 0, 0, max_rows)
-    tagged = null_safe_join(df, hot.select(*keys, "_lo", "_hi", "_nb"), keys, "left",
-                            broadcast_right=hot_count <= BROADCAST_MAX_ROWS)
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    bucket = F.least(
-        F.col("_nb") - 1,
-        F.floor((F.col("_rv") - F.col("_lo")).cast("double") * F.col("_nb") / span).cast("long"),
-    )
+    small = hot_count <= BROADCAST_MAX_ROWS
+    hot_rows_only = null_safe_join(df, hot.select(*keys), keys, "left_semi", broadcast_right=small)
+    fractions = [i / QUANTILE_RANGES for i in range(1, QUANTILE_RANGES)]
+    cuts = hot_rows_only.groupBy(*keys).agg(F.percentile_approx("_rv", fractions, 10_000).alias("_cuts"))
+    hot = null_safe_join(hot, cuts, keys, "inner")
+    tagged = null_safe_join(df, hot.select(*keys, "_lo", "_hi", "_nb", "_cuts"), keys, "left", broadcast_right=small)
+    per_range = F.ceil(F.col("_nb") / F.lit(QUANTILE_RANGES))
+    q = F.size(F.filter("_cuts", lambda c: c < F.col("_rv")))
+    lo = F.when(q == 0, F.col("_lo")).otherwise(F.element_at("_cuts", q))
+    hi = F.when(q == QUANTILE_RANGES - 1, F.col("_hi")).otherwise(F.element_at("_cuts", q + 1))
+    span = (hi - lo + F.lit(1)).cast("double")
+    sub = F.least(per_range - 1, F.greatest(F.lit(0), F.floor((F.col("_rv") - lo).cast("double") * per_range / span)))
+    bucket = q.cast("long") * per_range + sub.cast("long")
     tagged = tagged.withColumn(BUCKET, F.when(F.col("_nb").isNull(), F.lit(0)).otherwise(bucket).cast("long"))
-    return KeySplit(tagged.drop("_lo", "_hi", "_nb", "_rv"), keys, order, hot, hot_count, bucket_count, max_rows)
+    bucket_count = bucket_count + hot_count * QUANTILE_RANGES
+    return KeySplit(tagged.drop("_lo", "_hi", "_nb", "_rv", "_cuts"), keys, order, hot, hot_count, bucket_count,
+                    max_rows)
 
 
 def positions(df: DataFrame, keys: list[str], order: str | list[str], *, sums: dict[str, Column] | None = None,

@@ -83,3 +83,17 @@ def test_hot_key_split_gives_same_result(spark, sf01):
 def test_no_python_in_batch_plan(spark, sf01):
     plan = P.count_trigger_profiles(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_split_keys_with_clustered_order_values(spark):
+    from paytrail.operators.ordered import positions, split_hot_keys
+    # Made-up rows: key A has two far-apart clumps of order values, key B is small, key C is null.
+    rows = [("A", i) for i in range(1, 301)] + [("A", 10**12 + i) for i in range(40)] + \
+           [("B", i) for i in range(5)] + [(None, i) for i in range(1, 60)]
+    df = spark.createDataFrame(rows, "k string, seq long")
+    plain = {(r.k, r.seq): r.position for r in positions(df, ["k"], "seq").collect()}
+    split = {(r.k, r.seq): r.position for r in positions(df, ["k"], "seq", hot_rows=20).collect()}
+    assert plain == split
+    tagged = split_hot_keys(df, ["k"], "seq", hot_rows=20).rows
+    sizes = [r["count"] for r in tagged.where("k = 'A'").groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 60
