@@ -13,13 +13,12 @@ from paytrail.operators.ordered import null_safe_join, positions
 def branch_collisions(entries: DataFrame) -> DataFrame:
     """Accounts seen at two or more IFSC codes, whose histories overwrite one table row."""
     rows = entries.where(F.col("accountNumber").isNotNull() & F.col("IFSC_Code").isNotNull())
-    per_code = rows.groupBy("accountNumber", "IFSC_Code").agg(F.count(F.lit(1)).alias("_n"))
-    out = per_code.groupBy("accountNumber").agg(
-        F.count(F.lit(1)).cast("int").alias("ifsc_count"),
-        F.array_sort(F.collect_list("IFSC_Code")).alias("ifsc_codes"),
-        F.sum("_n").cast("long").alias("entry_count"),
+    out = rows.groupBy("accountNumber").agg(
+        F.array_sort(F.collect_set("IFSC_Code")).alias("ifsc_codes"),
+        F.count(F.lit(1)).alias("entry_count"),
     )
-    return out.where(F.col("ifsc_count") >= 2)
+    return out.where(F.size("ifsc_codes") >= 2).select(
+        "accountNumber", F.size("ifsc_codes").cast("int").alias("ifsc_count"), "ifsc_codes", "entry_count")
 
 
 def repeated_txn_ids(entries: DataFrame) -> DataFrame:
