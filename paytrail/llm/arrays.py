@@ -102,6 +102,15 @@ def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values."""
+    count = max(0, len(values) - width + 1)
+    padded = np.concatenate((values, np.full(-len(values) % width, np.iinfo(np.uint64).max))).reshape(-1, width)
+    up = np.minimum.accumulate(padded, axis=1).ravel()
+    down = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(down[:count], up[width - 1 : width - 1 + count])
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values[bounds[i]:bounds[i + 1]]``; empty rows give zero."""
     sums = np.concatenate((np.zeros(1, np.result_type(values, np.int64)), np.cumsum(values)))
@@ -112,3 +121,20 @@ def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values."""
     edges = np.diff(np.concatenate(([0], flags.astype(np.int8), [0])))
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+
+
+def key_blocks(batches: Iterable[pa.RecordBatch], key: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of at least ``block_bytes`` from a stream sorted by ``key``, cut only where the key changes."""
+    waiting, size, last = [], 0, None
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1024):
+            part = batch.slice(at, 1024)
+            keys = part.column(part.schema.get_field_index(key)).to_numpy(zero_copy_only=False)
+            if size >= block_bytes and keys[-1] != last:
+                end = int(np.searchsorted(keys, last, "right"))
+                yield pa.concat_batches([*waiting, part.slice(0, end)])
+                part, waiting, size = part.slice(end), [], 0
+            waiting.append(part)
+            size, last = size + part.nbytes, keys[-1]
+    if waiting:
+        yield pa.concat_batches(waiting)

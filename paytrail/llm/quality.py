@@ -22,6 +22,7 @@ from paytrail.llm.arrays import (
     text_blocks,
     word_spans,
 )
+from paytrail.llm.labelled import labelled_sample, share_correction
 from paytrail.llm.logistic import calibrate, fit_sparse, sigmoid
 
 MIN_WORDS = 10
@@ -141,25 +142,12 @@ def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"model": [model.tobytes()]})
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows_per_class: int, seed: int = 7) -> DataFrame:
-    """(text, label) of up to ``rows_per_class`` documents of each class, chosen by a hash of their id."""
-    known = labels.select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("label")).where("id is not null")
-    chosen = [
-        known.where(F.col("label") == value).orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(rows_per_class)
-        for value in (0, 1)
-    ]
-    few = F.broadcast(chosen[0].unionAll(chosen[1]))  # at most twice rows_per_class
-    return documents.select("doc_id", "text").join(few, F.col("doc_id") == F.col("id")).select("id", "text", "label")
-
-
 def train_quality_model(documents: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS_PER_CLASS) -> bytes:
     """Fit on labelled documents (``quality`` 1 is good); the sample is bounded by ``rows_per_class``."""
     sample = labelled_sample(documents, labels, "quality", rows_per_class)
     one_task = sample.repartition(1).sortWithinPartitions(F.xxhash64("id"), "id", "text")
     model = np.frombuffer(one_task.select("text", "label").mapInArrow(_fit, "model binary").first()["model"]).copy()
-    good, bad = labels.select(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).first()
-    if good and bad:  # the sample holds the classes in other shares than the corpus
-        model[-1] += np.log(good / bad) - np.log(min(good, rows_per_class) / min(bad, rows_per_class))
+    model[-1] += share_correction(labels, "quality", rows_per_class)
     return model.tobytes()
 
 

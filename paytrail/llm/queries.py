@@ -7,21 +7,42 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytrail.llm import boilerplate, decontamination, quality, simhash, token_automaton
+from paytrail.llm import (
+    boilerplate,
+    decontamination,
+    page_text,
+    passages,
+    quality,
+    repeated_bytes,
+    simhash,
+    token_automaton,
+    token_shards,
+    toxicity,
+)
+from paytrail.storage import new_work_dir
+
+#: Seed of the training order.
+ORDER_KEY = 20
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing all strings of 200 bytes that occur twice takes from every document."""
+    found = repeated_bytes.remove_repeated_bytes(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's encoding, to compare tokenizer builds."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    return token_automaton.encode_documents(documents, _vocabulary(), digests_only=True).drop("text")
+    return token_automaton.encode_documents(documents, _vocabulary("word_bpe_49k.json"), digests_only=True).drop("text")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +66,29 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, and where."""
     return decontamination.benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the ids is held out from training, to measure accuracy on."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    model = toxicity.train_toxicity_model(documents, _table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token shards in a shuffled training order, and return the shards' index."""
+    documents = _table(spark, folder, "documents")
+    sequences = token_shards.pack_sequences(documents, _vocabulary("byte_bpe_50k.tiktoken"))
+    return token_shards.write_shards(sequences, new_work_dir(spark, "token-shards"), ORDER_KEY)
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Long passages that documents have in common, word for word or slightly edited."""
+    return passages.shared_passages(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return page_text.extract_text(_table(spark, folder, "pages"))
