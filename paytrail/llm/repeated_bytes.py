@@ -23,6 +23,8 @@ from paytrail.llm.components import checkpointed
 from paytrail.llm.suffixes import repeated_starts
 
 REPEAT_BYTES = 200
+#: Keys come from strings of this part of the length. Shorter ones give fewer segments, but more chance meetings.
+KEY_PARTS = 3
 #: Segments under one key that are sorted together; strings of more crowded keys are grouped one by one.
 MAX_SORTED = 5_000
 _SORT_BYTES = 1 << 19
@@ -42,8 +44,9 @@ def _periodic(grams: np.ndarray, keys: np.ndarray, width: int, first: np.ndarray
 
 def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """(row, key, content, first, count, periodic) of runs of string starts with one key, within a row each."""
-    hashes, width = SpanHashes(data), length - length // 2 + 1
-    grams = hashes.windows(length // 2)
+    inner = length // KEY_PARTS
+    hashes, width = SpanHashes(data), length - inner + 1
+    grams = hashes.windows(inner)
     keys = sliding_minimum(grams, width)
     rows = np.flatnonzero(np.diff(offsets) >= length)
     if not len(rows):
