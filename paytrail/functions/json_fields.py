@@ -14,6 +14,9 @@ from paytrail.schemas import MESSAGE_TIME_FORMAT, MESSAGE_ZONE
 # The exact shape of a message time: date, time and exactly three fraction digits.
 MESSAGE_TIME_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}$"
 
+# Epoch milliseconds of the years 1 to 9999. Other numbers, such as nanoseconds, are no time.
+FIRST_MILLIS, LAST_MILLIS = -62135596800000, 253402300799999
+
 
 def parse(text: str) -> str:
     """Parse JSON text; null for invalid JSON (also single quotes and repeated names)."""
@@ -59,9 +62,17 @@ def text_bad(k: str) -> str:
     return f"(startswith({k}, 'OBJECT') OR startswith({k}, 'ARRAY'))"
 
 
-def text_value(x: str, k: str) -> str:
-    """Text as given; a number becomes its text. Missing or null gives null."""
-    return f"CASE WHEN {absent(k)} THEN CAST(NULL AS STRING) ELSE variant_get({x}, '$', 'string') END"
+def text_value(x: str, k: str, body: str | None = None, name: str | None = None) -> str:
+    """Text as given; a number becomes its text. Missing or null gives null.
+
+    A parsed number has lost its spelling (``12.50``, ``1e5``, or digits beyond a double), so it is
+    read from the message ``body`` where field ``name`` stands only once.
+    """
+    spelled = ""
+    if body and name:
+        number = f'[{{,]\\\\s*"{name}"\\\\s*:\\\\s*(-?[0-9][0-9.eE+-]*)'
+        spelled = f"WHEN {k} IN ('DOUBLE', 'FLOAT') OR startswith({k}, 'DECIMAL') THEN regexp_extract({body}, '{number}', 1) "
+    return f"CASE WHEN {absent(k)} THEN CAST(NULL AS STRING) {spelled}ELSE variant_get({x}, '$', 'string') END"
 
 
 def _number(k: str) -> str:
@@ -86,7 +97,8 @@ def time_instant(x: str, k: str) -> str:
     and also when invalid (tell them apart with :func:`time_bad`)."""
     text = f"variant_get({x}, '$', 'string')"
     return (f"CASE WHEN {k} = 'STRING' THEN {time_text_value(text)} "
-            f"WHEN {k} IN ('BIGINT', 'INT') THEN timestamp_millis(try_variant_get({x}, '$', 'bigint')) END")
+            f"WHEN {k} IN ('BIGINT', 'INT') AND try_variant_get({x}, '$', 'bigint') BETWEEN {FIRST_MILLIS} AND {LAST_MILLIS} "
+            f"THEN timestamp_millis(try_variant_get({x}, '$', 'bigint')) END")
 
 
 def time_bad(k: str, instant: str) -> str:

@@ -87,7 +87,7 @@ def decode_profiles(df: DataFrame, text: str = "value_text") -> DataFrame:
     ok = F.col(REASON).isNull()
     return step.select(
         *df.columns, REASON,
-        *[F.when(ok, F.expr(J.text_value(f"_x_{f}", f"_k_{f}"))).alias(f) for f in KEY_FIELDS],
+        *[F.when(ok, F.expr(J.text_value(f"_x_{f}", f"_k_{f}", t, f))).alias(f) for f in KEY_FIELDS],
         F.when(ok, F.expr(_history_value_sql("_ents"))).cast(HISTORY_TYPE).alias("value"),
     )
 
@@ -109,7 +109,7 @@ def profile_or_sentinel_sql(text: str) -> str:
     s = J.quote(SENTINEL_VALUE)
     sentinel = (f"named_struct('key', named_struct('accountNumber', {s}, 'IFSC_Code', {s}, 'profileType', {s}), "
                 f"'value', CAST(array() AS {HISTORY_TYPE}))")
-    fields = ", ".join(f"{J.quote(f)}, {J.text_value(x, J.kind(x))}" for f, x in key_x.items())
+    fields = ", ".join(f"{J.quote(f)}, {J.text_value(x, J.kind(x), text, f)}" for f, x in key_x.items())
     parsed = f"named_struct('key', named_struct({fields}), 'value', {_history_value_sql(ents)})"
     return f"CAST(CASE WHEN ({J.first_problem(checks)}) IS NULL THEN {parsed} ELSE {sentinel} END AS {PROFILE_TYPE})"
 

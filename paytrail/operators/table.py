@@ -1,11 +1,13 @@
 """The table of current profiles: a partitioned Parquet table read merge-on-read.
 
-Layout: ``<table>/batch_id=<b>/profileType=<t>/part-*.parquet`` holding ``key``, ``value`` and
-``seq``. Every load writes one new ``batch_id`` folder, staged under a hidden name and moved
-into place in one rename, so readers see a load entirely or not at all, and a replayed batch
-id finds its folder present and does nothing. The visible content is, per identity
-``(profileType, key.accountNumber)``, the version with the highest ``(batch_id, seq)``; whole
-rows win, histories are never merged. Compaction rewrites the table down to those versions.
+Layout: ``<table>/batch_id=<b>/attempt=<id>/profileType=<t>/part-*.parquet`` holding ``key``,
+``value`` and ``seq``. Every attempt at a load writes straight to a folder of its own, which counts
+once Spark has put its ``_SUCCESS`` file there. Nothing is renamed, so this is safe on object
+stores: a load that died half-written stays invisible, its rerun completes it, and a replayed batch
+id that is already complete does nothing. The visible content is, per identity
+``(profileType, key.accountNumber)``, the version with the highest ``(batch_id, seq)``; whole rows
+win, histories are never merged. Compaction writes those versions to a new folder and then one
+pointer file that names it together with the loads it replaces.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from paytrail.schemas import PROFILE_VERSION
 
 IDENTITY = ["profileType", "accountNumber"]
 CHECKPOINT_MARKER = "_checkpoint_binding"
+COMPACTION_POINTER = "_compaction"
 
 
 def precombine(rows: DataFrame, order: Column) -> DataFrame:
@@ -38,7 +41,7 @@ def versions_view(versions: DataFrame) -> DataFrame:
     """Stored versions flattened to the identity columns plus ``IFSC_Code``, ``value``,
     ``batch_id`` and ``seq``."""
     return versions.select(
-        "profileType", F.col("key.accountNumber").alias("accountNumber"),
+        F.col("key.profileType").alias("profileType"), F.col("key.accountNumber").alias("accountNumber"),
         F.col("key.IFSC_Code").alias("IFSC_Code"), "value", "batch_id", "seq")
 
 
@@ -116,87 +119,92 @@ def _stored_rows(profiles: DataFrame) -> DataFrame:
 
 
 class ProfileTable:
-    """A profile table at a Hadoop path (HDFS, S3A, GCS or local)."""
+    """A profile table at a Hadoop path (HDFS, S3A, GCS or local).
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``stored`` holds versions that other loads left elsewhere. They are read in place, as loads
+    before this table's own, until a compaction takes them over.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, stored: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.stored = stored
+
+    def _loads(self) -> dict[int, str]:
+        """The complete attempt of each of this table's own loads."""
+        found = {}
+        for load in storage.list_dirs(self.spark, self.path):
+            if not load.startswith("batch_id="):
+                continue
+            for attempt in storage.list_dirs(self.spark, f"{self.path}/{load}"):
+                if storage.exists(self.spark, f"{self.path}/{load}/{attempt}/_SUCCESS"):
+                    found.setdefault(int(load.split("=", 1)[1]), f"{load}/{attempt}")
+        return found
+
+    def _compaction(self) -> dict | None:
+        text = storage.read_text(self.spark, f"{self.path}/{COMPACTION_POINTER}")
+        return json.loads(text) if text else None
 
     def batch_ids(self) -> list[int]:
-        return sorted(int(d.split("=", 1)[1]) for d in storage.list_dirs(self.spark, self.path)
-                      if d.startswith("batch_id="))
+        """Ids of this table's own complete loads."""
+        return sorted(self._loads())
 
     def next_batch_id(self) -> int:
-        ids = self.batch_ids()
-        return ids[-1] + 1 if ids else 0
+        last = self.batch_ids()[-1:]
+        if self.stored is not None:
+            last += [b for b in self.stored.agg(F.max("batch_id")).first() if b is not None]
+        return max(last, default=-1) + 1
+
+    def _read(self, base: str, folders: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(PROFILE_VERSION).option("basePath", base).parquet(*folders)
+        return rows.withColumn("profileType", F.col("key.profileType")).select(*PROFILE_VERSION.fieldNames())
 
     def versions(self) -> DataFrame:
         """Every stored version: key, value, seq, batch_id, profileType."""
-        if not self.batch_ids():
+        loads, compaction = self._loads(), self._compaction()
+        parts = []
+        if compaction:
+            base = f"{self.path}/{compaction['folder']}"
+            parts.append(self._read(base, [base]))
+        elif self.stored is not None:
+            parts.append(self.stored.select(*PROFILE_VERSION.fieldNames()))
+        replaced = set(compaction["replaces"]) if compaction else set()
+        own = [f"{self.path}/{folder}" for folder in loads.values() if folder not in replaced]
+        if own:
+            parts.append(self._read(self.path, own))
+        if not parts:
             return self.spark.createDataFrame([], PROFILE_VERSION)
-        return (self.spark.read.schema(PROFILE_VERSION).option("basePath", self.path)
-                .parquet(self.path).select(*PROFILE_VERSION.fieldNames()))
+        return parts[0] if len(parts) == 1 else parts[0].unionAll(parts[1])
 
     def current(self, as_of_batch: int | None = None) -> DataFrame:
         return current_versions(self.versions(), as_of_batch)
 
-    def _publish(self, staged: str, batch_id: int) -> None:
-        storage.rename(self.spark, staged, f"{self.path}/batch_id={batch_id}")
-
     def write_batch(self, profiles: DataFrame, batch_id: int) -> bool:
         """Write one load of profiles (key fields as columns, ``value``, ``seq``) as ``batch_id``.
 
-        Returns False, writing nothing, when that batch id is already stored (a replay). A
+        Returns False, writing nothing, when that batch id is already complete (a replay). A
         row with a null or empty account number fails the write and leaves the table as it was.
         """
-        target = f"{self.path}/batch_id={batch_id}"
-        if storage.exists(self.spark, target):
+        if batch_id in self._loads():
             return False
-        staged = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
-        try:
-            _stored_rows(profiles).write.partitionBy("profileType").parquet(staged)
-            self._publish(staged, batch_id)
-        finally:
-            if storage.exists(self.spark, staged):
-                storage.delete_own(self.spark, staged)
+        attempt = f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        _stored_rows(profiles).write.partitionBy("profileType").parquet(attempt)
         return True
 
-    def import_versions(self, versions: DataFrame) -> None:
-        """Store versions written elsewhere (key, value, seq, batch_id, profileType) as loads."""
-        staged = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
-        try:
-            versions.select("key", "value", "seq", "batch_id", "profileType").write.partitionBy(
-                "batch_id", "profileType").parquet(staged)
-            for d in storage.list_dirs(self.spark, staged):
-                if d.startswith("batch_id=") and not storage.exists(self.spark, f"{self.path}/{d}"):
-                    storage.rename(self.spark, f"{staged}/{d}", f"{self.path}/{d}")
-        finally:
-            if storage.exists(self.spark, staged):
-                storage.delete_own(self.spark, staged)
-
-    def compact(self) -> str:
-        """Rewrite the table to only each identity's visible version, keeping batch ids,
-        ``seq`` and the profileType partitioning.
-
-        The compacted copy is written beside the table and swapped in by renames; the
-        replaced folder is kept beside it (``<table>.replaced-<id>``) for the owner to drop.
-        Returns that folder's path.
+    def compact(self) -> list[str]:
+        """Rewrite the table to only each identity's visible version, keeping batch ids and ``seq``.
+
+        Readers see the old files until the pointer is written, and the new ones after; loads that
+        finish meanwhile count beside them. Returns the replaced folders, for the owner to drop.
         """
-        current = self.current()
-        rows = current.select(
+        before, loads = self._compaction(), list(self._loads().values())
+        rows = self.current().select(
             F.struct("accountNumber", "IFSC_Code", "profileType").alias("key"),
             "value", "seq", "batch_id", "profileType")
-        tag = uuid.uuid4().hex[:12]
-        fresh = f"{self.path}.compacted-{tag}"
-        rows.write.partitionBy("batch_id", "profileType").parquet(fresh)
-        for marker in (CHECKPOINT_MARKER,):
-            text = storage.read_text(self.spark, f"{self.path}/{marker}")
-            if text is not None:
-                storage.write_text(self.spark, f"{fresh}/{marker}", text)
-        replaced = f"{self.path}.replaced-{tag}"
-        storage.rename(self.spark, self.path, replaced)
-        storage.rename(self.spark, fresh, self.path)
-        return replaced
+        folder = f"compacted-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy("batch_id", "profileType").parquet(f"{self.path}/{folder}")
+        storage.write_text(self.spark, f"{self.path}/{COMPACTION_POINTER}", json.dumps({"folder": folder, "replaces": loads}))
+        return [f"{self.path}/{name}" for name in loads + ([before["folder"]] if before else [])]
 
     def bind_checkpoint(self, checkpoint: str) -> int:
         """Tie the table to one streaming checkpoint and return the first batch id it loads.

@@ -27,7 +27,11 @@ from paytrail.streaming import jobs as J
 KEY = list(KEY_FIELDS)
 
 
-def topic_stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+def topic_stream(spark: SparkSession, tables_dir: str, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed topic as a stream, whether it is stored as one file or as a folder of part files."""
+    path = f"{tables_dir}/{topic}.parquet"
+    if storage.is_folder(spark, path):
+        return read_landed_topic(spark, path, stream=True, max_files_per_trigger=max_files_per_trigger)
     return read_landed_topic(spark, tables_dir, stream=True, file_glob=f"{topic}.parquet")
 
 
@@ -88,7 +92,7 @@ def profile_loader_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = stored_table(spark, tables_dir, "loaded-profiles")
     checkpoint = storage.new_work_dir(spark, "profile-loader-checkpoint")
     J.await_all(J.start_profile_loader(spark, topic_stream(spark, tables_dir, "profile_messages"),
-                                       table.path, checkpoint))
+                                       table, checkpoint))
     return table.current().select("profileType", "accountNumber", "IFSC_Code", "value")
 
 
@@ -96,7 +100,7 @@ def end_to_end_profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builder and loader chained through message files into a fresh table."""
     work = storage.new_work_dir(spark, "end-to-end")
     messages = run_builder(spark, tables_dir, work)
-    J.await_all(J.start_profile_loader(spark, J.stream_messages(spark, messages), f"{work}/table",
+    J.await_all(J.start_profile_loader(spark, J.stream_messages(spark, messages), ProfileTable(spark, f"{work}/table"),
                                        f"{work}/loader-checkpoint", quarantine_path=f"{work}/profile-quarantine"))
     return ProfileTable(spark, f"{work}/table").current().select("profileType", "accountNumber", "IFSC_Code", "value")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail import storage
-from paytrail.functions.profiles import profile_json
+from paytrail.functions.profiles import HISTORY_TYPE, profile_json
 from paytrail.functions.timestamps import from_message_text, to_message_text
 from paytrail.operators import messages as M
 from paytrail.operators import table as TB
@@ -21,10 +21,8 @@ def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_table(spark: SparkSession, tables_dir: str, name: str) -> TB.ProfileTable:
-    """A writable profile table in a fresh work folder holding the stored versions."""
-    table = TB.ProfileTable(spark, storage.new_work_dir(spark, name))
-    table.import_versions(_versions(spark, tables_dir))
-    return table
+    """A writable profile table in a fresh work folder on top of the stored versions."""
+    return TB.ProfileTable(spark, storage.new_work_dir(spark, name), stored=_versions(spark, tables_dir))
 
 
 def current_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,15 +74,22 @@ def upsert_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_partitioned(current: DataFrame, uri: str) -> None:
     """Write profiles to any Hadoop URI, one folder per profileType; credentials come from
-    the Hadoop configuration of the session."""
-    current.select("profileType", "accountNumber", "IFSC_Code", "value").write.partitionBy("profileType").parquet(uri)
+    the Hadoop configuration of the session.
+
+    The type also stands inside the rows, since a folder name cannot tell an empty type from null.
+    """
+    rows = current.select("profileType", F.col("profileType").alias("storedType"), "accountNumber", "IFSC_Code", "value")
+    rows.write.partitionBy("profileType").parquet(uri)
 
 
 def read_partitioned(spark: SparkSession, uri: str, profile_type: str | None = None) -> DataFrame:
-    df = spark.read.parquet(uri)
-    if profile_type is not None:
+    kind = f"profileType string, storedType string, accountNumber string, IFSC_Code string, value {HISTORY_TYPE}"
+    df = spark.read.schema(kind).parquet(uri)
+    if profile_type:
         df = df.where(F.col("profileType") == F.lit(profile_type))
-    return df.select("profileType", "accountNumber", "IFSC_Code", "value")
+    elif profile_type is not None:
+        df = df.where(F.col("storedType") == "")
+    return df.select(F.col("storedType").alias("profileType"), "accountNumber", "IFSC_Code", "value")
 
 
 def partitioned_profile_write(spark: SparkSession, tables_dir: str) -> DataFrame:

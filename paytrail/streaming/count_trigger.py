@@ -48,7 +48,7 @@ def count_trigger_state(every_n: int):
             amounts, txn_ids, times = list(amounts), list(txn_ids), list(times)
         else:
             seen, amounts, txn_ids, times = 0, [], [], []
-        amounts += [0.0 if pd.isna(a) else float(a) for a in batch["settlementAmount"]]
+        amounts += batch["settlementAmount"].astype(float).tolist()  # decoded amounts are never null; NaN stays
         txn_ids += [_none(t) for t in batch["txnId"]]
         times += [None if pd.isna(ts) else int(ts) for ts in batch["ts_us"]]
         total = seen + len(batch)

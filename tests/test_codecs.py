@@ -9,17 +9,17 @@ from paytrail.functions.timestamps import from_message_text, local_date, to_mess
 from paytrail.functions.transactions import decode_transactions, fail_on_bad
 
 # Made-up transaction bodies for the test.
-BASE = ('"payee_ifsc_code":"SHOP0000001","payee_account_number":"000123","payee_settlement_amount":106.9,'
-        '"payer_ifsc_code":"HDFC0006943","payer_account_number":"0012",'
-        '"payer_settlement_amount":107.9,"txnId":"T1","txnInitTimestamp":"2022-05-31 11:28:52.322"')
+BASE = ('"payee_ifsc_code":"SHOP0000001","payee_account_number":"000123","payee_settlement_amount":250.75,'
+        '"payer_ifsc_code":"BANK0000042","payer_account_number":"0012",'
+        '"payer_settlement_amount":251.5,"txnId":"T1","txnInitTimestamp":"2026-02-14 09:30:15.250"')
 
 TXN_CASES = [
     ("{" + BASE + "}", True),
     ("  {" + BASE + '} {"note":"resent"}', True),
-    ("{" + BASE.replace('"payee_settlement_amount":106.9,', "") + "}", True),
-    ("{" + BASE.replace("106.9", '"106.9"') + "}", True),
+    ("{" + BASE.replace('"payee_settlement_amount":250.75,', "") + "}", True),
+    ("{" + BASE.replace("250.75", '"250.75"') + "}", True),
     ("{" + BASE.replace('"0012"', "12") + "}", True),
-    ("{" + BASE.replace('"2022-05-31 11:28:52.322"', "1653976732322") + "}", True),
+    ("{" + BASE.replace('"2026-02-14 09:30:15.250"', "1771041615250") + "}", True),
     ("{" + BASE.replace(',"txnId":"T1"', "") + "}", True),
     ("{\n  " + BASE.replace(",", ",\n  ") + "\n}\n", True),
     (None, False),
@@ -31,11 +31,11 @@ TXN_CASES = [
     ("{" + BASE[:40], False),
     ("{" + BASE + ',"channel":"UPI"}', False),
     ("{" + BASE.replace('"txnId"', '"TxnId"') + "}", False),
-    ("{" + BASE.replace(".322", "") + "}", False),
-    ("{" + BASE.replace("2022-05-31", "2022-02-30") + "}", False),
+    ("{" + BASE.replace(".250", "") + "}", False),
+    ("{" + BASE.replace("2026-02-14", "2026-02-30") + "}", False),
     ("{" + BASE.replace('"000123"', '{"id":"000123"}') + "}", False),
-    ("{" + BASE.replace("106.9", '"abc"') + "}", False),
-    ("{" + BASE.replace("106.9", "true") + "}", False),
+    ("{" + BASE.replace("250.75", '"abc"') + "}", False),
+    ("{" + BASE.replace("250.75", "true") + "}", False),
 ]
 
 
@@ -55,11 +55,11 @@ def test_transaction_rules(spark):
 
 def test_transaction_values(spark):
     rows = _decode(spark, [t for t, _ in TXN_CASES[:7]])
-    expected_time = datetime.datetime(2022, 5, 31, 5, 58, 52, 322000, tzinfo=datetime.timezone.utc)
-    assert rows[0].payee_account_number == "000123" and rows[0].payer_settlement_amount == 107.9
+    expected_time = datetime.datetime(2026, 2, 14, 4, 0, 15, 250000, tzinfo=datetime.timezone.utc)
+    assert rows[0].payee_account_number == "000123" and rows[0].payer_settlement_amount == 251.5
     assert rows[0].txnInitTimestamp.replace(tzinfo=datetime.timezone.utc) == expected_time
     assert rows[2].payee_settlement_amount == 0.0
-    assert rows[3].payee_settlement_amount == 106.9
+    assert rows[3].payee_settlement_amount == 250.75
     assert rows[4].payer_account_number == "12"
     assert rows[5].txnInitTimestamp.replace(tzinfo=datetime.timezone.utc) == expected_time
     assert rows[6].txnId is None
@@ -74,17 +74,17 @@ def test_strict_parse_fails_on_bad_message(spark):
 
 
 # Made-up profile bodies for the test.
-ENTRY = '{"settlementAmount":106.9,"txnId":"T1","txnInitTimestamp":"2022-05-31 11:28:52.322"}'
-KEY = '{"accountNumber":"0012","IFSC_Code":"HDFC0006943","profileType":"Payer"}'
+ENTRY = '{"settlementAmount":250.75,"txnId":"T1","txnInitTimestamp":"2026-02-14 09:30:15.250"}'
+KEY = '{"accountNumber":"0012","IFSC_Code":"BANK0000042","profileType":"Payer"}'
 PROFILE_CASES = [
     ('{"key":' + KEY + ',"value":[' + ENTRY + "," + ENTRY + "]}", True),
     ('{"value":[' + ENTRY + '],"key":' + KEY + "}", True),
-    ('{"key":' + KEY.replace('"HDFC0006943"', "null") + ',"value":[]}', True),
-    ('{"key":' + KEY + ',"value":[{"txnId":"T2","txnInitTimestamp":"2022-05-31 11:28:52.322"}]}', True),
+    ('{"key":' + KEY.replace('"BANK0000042"', "null") + ',"value":[]}', True),
+    ('{"key":' + KEY + ',"value":[{"txnId":"T2","txnInitTimestamp":"2026-02-14 09:30:15.250"}]}', True),
     ('{"key":' + KEY + "}", True),
     ('{"key":{"accountNumber":"error","IFSC_Code":"error","profileType":"error"},"value":[]}', True),
     ('{"key":' + KEY + ',"value":"[]"}', False),
-    ('{"key":' + KEY + ',"value":[' + ENTRY.replace(".322", "") + "]}", False),
+    ('{"key":' + KEY + ',"value":[' + ENTRY.replace(".250", "") + "]}", False),
     ('{"key":' + KEY + ',"value":[' + ENTRY + '],"extra":1}', False),
     ('{"key":' + KEY.replace("}", ',"channel":"x"}') + ',"value":[]}', False),
     ('{"key":' + KEY + ',"value":[' + ENTRY.replace("}", ',"x":1}') + "]}", False),
@@ -128,11 +128,12 @@ def test_serialize_then_parse_is_identity(spark, sf01):
         F.date_trunc("millisecond", e["txnInitTimestamp"]).alias("txnInitTimestamp")))
     diff = decoded.where(~F.col("value").eqNullSafe(truncated) | ~F.col("accountNumber").eqNullSafe(F.col("orig.key.accountNumber")))
     assert diff.count() == 0
-    assert encoded.where(F.col("value_text").contains('":null')).count() >= 0
+    missing = versions.where(F.col("key.IFSC_Code").isNull()).count()
+    assert encoded.where(F.col("value_text").contains('"IFSC_Code":null')).count() == missing
 
 
 def test_times_do_not_depend_on_session_zone(spark):
-    ts = datetime.datetime(2022, 5, 31, 5, 58, 52, 322999, tzinfo=datetime.timezone.utc)
+    ts = datetime.datetime(2026, 2, 14, 4, 0, 15, 250999, tzinfo=datetime.timezone.utc)
     df = spark.createDataFrame([(ts,), (None,)], "t timestamp")
     results = []
     for zone in ["UTC", "America/New_York", "Asia/Tokyo"]:
@@ -143,5 +144,5 @@ def test_times_do_not_depend_on_session_zone(spark):
             local_date(F.col("t")).cast("string").alias("day")).collect()])
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1] == results[2]
-    assert results[0][0] == ("2022-05-31 11:28:52.322", 1653976732322000, "2022-05-31")
+    assert results[0][0] == ("2026-02-14 09:30:15.250", 1771041615250000, "2026-02-14")
     assert results[0][1] == (None, None, None)

@@ -9,6 +9,7 @@ from paytrail.operators.entries import payer_entries
 from paytrail.operators.messages import valid_transactions
 from paytrail.schemas import TOPIC_RECORD
 from paytrail.sources.topics import record_bodies
+from paytrail.operators.table import ProfileTable
 from paytrail.streaming import jobs as J
 
 
@@ -91,11 +92,9 @@ def test_builder_restart_publishes_each_profile_once(spark, sf001):
 def test_loader_resume_and_replay(spark, sf01):
     folder = _split_topic(spark, sf01, "profile_messages", 2)
     work = storage.new_work_dir(spark, "loader")
-    table_path, ck = f"{work}/table", f"{work}/ck"
-    J.await_all(J.start_profile_loader(spark, _stream(spark, os.path.join(folder, "part-0")), table_path, ck))
-    J.await_all(J.start_profile_loader(spark, _stream(spark, folder, 10), table_path, ck))
-    from paytrail.operators.table import ProfileTable
-    table = ProfileTable(spark, table_path)
+    table, ck = ProfileTable(spark, f"{work}/table"), f"{work}/ck"
+    J.await_all(J.start_profile_loader(spark, _stream(spark, os.path.join(folder, "part-0")), table, ck))
+    J.await_all(J.start_profile_loader(spark, _stream(spark, folder, 10), table, ck))
     before = sorted(map(tuple, table.current().collect()))
     replay = spark.read.parquet(os.path.join(folder, "part-0"))
     assert not J.load_profile_batch(spark, replay, table, table.batch_ids()[0])

@@ -78,3 +78,40 @@ def test_hudi_settings_name_the_table_identity():
     assert opts["hoodie.datasource.write.recordkey.field"] == "key.accountNumber"
     assert opts["hoodie.datasource.write.partitionpath.field"] == "profileType"
     assert opts["hoodie.datasource.write.table.type"] == "MERGE_ON_READ"
+
+
+def test_half_written_load_is_invisible_and_completed_by_its_rerun(spark):
+    table = ProfileTable(spark, storage.new_work_dir(spark, "made-up-table"))
+    table.write_batch(_profiles(spark, [("A", "X", "Payer", ["1"], 1)]), 0)
+    second = _profiles(spark, [("A", "X", "Payer", ["1", "2"], 2)])
+    # A load that died: files, but no success marker.
+    second.select(F.struct("accountNumber", "IFSC_Code", "profileType").alias("key"), "value", "seq").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.path}/batch_id=1/attempt=dead/profileType=Payer")
+    assert table.batch_ids() == [0] and _visible(table) == [("Payer", "A", "X", ("1",))]
+    assert table.write_batch(second, 1)
+    assert table.batch_ids() == [0, 1] and _visible(table) == [("Payer", "A", "X", ("1", "2"))]
+
+
+def test_loads_after_a_compaction_count_beside_it(spark):
+    table = ProfileTable(spark, storage.new_work_dir(spark, "made-up-table"))
+    for n in range(3):
+        table.write_batch(_profiles(spark, [("A", "X", "Payer", [str(n)], n), (f"B{n}", "X", "Payer", ["9"], n)]), n)
+    open_reader = table.current()
+    table.compact()
+    assert table.versions().count() == 4 and open_reader.count() == 4
+    table.write_batch(_profiles(spark, [("A", "Y", "Payer", ["7"], 9)]), table.next_batch_id())
+    assert ("Payer", "A", "Y", ("7",)) in _visible(table)
+    table.compact()
+    assert table.versions().count() == 4 and ("Payer", "A", "Y", ("7",)) in _visible(table)
+
+
+def test_profile_types_come_back_exactly(spark):
+    rows = _profiles(spark, [(f"A{n}", "X", kind, ["1"], n) for n, kind in enumerate(["", None, "007", "Payer"])])
+    table = ProfileTable(spark, storage.new_work_dir(spark, "made-up-table"))
+    table.write_batch(rows, 0)
+    want = {"A0": "", "A1": None, "A2": "007", "A3": "Payer"}
+    assert {r.accountNumber: r.profileType for r in table.current().collect()} == want
+    uri = storage.new_work_dir(spark, "partitioned")
+    PT.write_partitioned(table.current(), uri)
+    assert {r.accountNumber: r.profileType for r in PT.read_partitioned(spark, uri).collect()} == want
+    assert [r.accountNumber for r in PT.read_partitioned(spark, uri, "").collect()] == ["A0"]
