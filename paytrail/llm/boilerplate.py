@@ -73,13 +73,13 @@ def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: in
     found = boilerplate_lines(documents, site, min_sites).select("line")
     lines = F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _key))).alias("line")
     cut = (
-        documents.select(F.col("doc_id").alias("cut_id"), lines)
+        documents.select(F.col("doc_id").alias("_cut_id"), lines)
         .join(found, "line")
-        .groupBy("cut_id")
-        .agg(F.collect_set("line").alias("cut_lines"))
+        .groupBy("_cut_id")
+        .agg(F.collect_set("line").alias("_cut_lines"))
     )
-    joined = documents.drop("n_lines_removed").join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("cut_lines", _key(x)))
-    text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.when(F.col("cut_lines").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size(kept))
-    return joined.withColumns({"n_lines_removed": removed.cast("long"), "text": text}).drop("cut_id", "cut_lines")
+    joined = documents.drop("n_lines_removed").join(cut, F.col("doc_id").eqNullSafe(F.col("_cut_id")), "left")
+    kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_cut_lines", _key(x)))
+    text = F.when(F.col("_cut_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    removed = F.when(F.col("_cut_lines").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size(kept))
+    return joined.withColumns({"n_lines_removed": removed.cast("long"), "text": text}).drop("_cut_id", "_cut_lines")

@@ -22,7 +22,7 @@ from paytrail.llm.arrays import (
     text_blocks,
     word_spans,
 )
-from paytrail.llm.labelled import labelled_sample, share_correction
+from paytrail.llm.labelled import fitted, labelled_sample, share_correction
 from paytrail.llm.logistic import calibrate, fit_sparse, sigmoid
 
 MIN_WORDS = 10
@@ -145,8 +145,7 @@ def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_quality_model(documents: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS_PER_CLASS) -> bytes:
     """Fit on labelled documents (``quality`` 1 is good); the sample is bounded by ``rows_per_class``."""
     sample = labelled_sample(documents, labels, "quality", rows_per_class)
-    one_task = sample.repartition(1).sortWithinPartitions(F.xxhash64("id"), "id", "text")
-    model = np.frombuffer(one_task.select("text", "label").mapInArrow(_fit, "model binary").first()["model"]).copy()
+    model = np.frombuffer(fitted(sample, _fit, "binary")).copy()
     model[-1] += share_correction(labels, "quality", rows_per_class)
     return model.tobytes()
 

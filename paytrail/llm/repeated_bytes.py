@@ -161,13 +161,13 @@ def remove_repeated_bytes(documents: DataFrame, length: int = REPEAT_BYTES) -> D
     like a result column are replaced.
     """
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
-    documents = documents.drop(*added, "row").withColumn("row", F.xxhash64("doc_id", "text"))
-    stretches = repeated_stretches(documents.select("row", "text"), length)
-    stretches = stretches.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
+    documents = documents.drop(*added).withColumn("_row", F.xxhash64("doc_id", "text"))
+    stretches = repeated_stretches(documents.select(F.col("_row").alias("row"), "text"), length)
+    stretches = stretches.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("begin", "end")).alias("_stretches"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches, "text"):
-            column = rows.column("stretches")
+            column = rows.column("_stretches")
             per_row = np.asarray(pc.fill_null(pc.list_value_length(column), 0))
             spans = column.flatten()
             base = np.repeat(offsets[:-1], per_row)
@@ -188,7 +188,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = REPEAT_BYTES) -> D
                 [*rows.columns[:-1], kept, *map(pa.array, numbers)], [*rows.schema.names[:-1], *added]
             )
 
-    columns = documents.drop("row").columns
-    joined = documents.join(stretches, "row", "left").select(*columns, "stretches")
-    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name != "stretches")
+    columns = documents.drop("_row").columns
+    joined = documents.join(stretches, "_row", "left").select(*columns, "_stretches")
+    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name != "_stretches")
     return joined.mapInArrow(cut, f"{names}, kept binary, n_bytes long, n_removed long, n_spans long")

@@ -18,10 +18,9 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paytrail.llm.arrays import text_blocks
-from paytrail.llm.labelled import labelled_sample, share_correction
+from paytrail.llm.labelled import fitted, labelled_sample, share_correction
 from paytrail.llm.logistic import calibrate, sigmoid
 
 #: Labelled documents used for fitting, for each class at most.
@@ -109,9 +108,7 @@ def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS_PER_CLASS) -> str:
     """Fit on labelled documents (``toxic`` 1 is toxic); the sample is bounded by ``rows_per_class``."""
     sample = labelled_sample(documents, labels, "toxic", rows_per_class)
-    one_task = sample.repartition(1).sortWithinPartitions(F.xxhash64("id"), "id", "text")
-    found = one_task.select("text", "label").mapInArrow(_fit, "model string").first()
-    *words, slope, offset = json.loads(found["model"])
+    *words, slope, offset = json.loads(fitted(sample, _fit, "string"))
     return json.dumps([*words, slope, offset + share_correction(labels, "toxic", rows_per_class)])
 
 
