@@ -31,10 +31,11 @@ def _key(line: Column) -> Column:
 def _lines(documents: DataFrame, site: str) -> DataFrame:
     """(site, line, longest): hashes of each line with text, and of its document's longest line."""
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    longest = F.array_max(F.transform(lines, lambda x: F.named_struct(F.lit("size"), F.length(x), F.lit("key"), _key(x))))
-    return documents.select(F.col(site).alias("site"), longest["key"].alias("longest"), F.explode(lines).alias("text")).select(
-        "site", "longest", _key(F.col("text")).alias("line")
-    )
+    sized = F.transform("lines", lambda x: F.named_struct(F.lit("size"), F.length(x), F.lit("key"), _key(x)))
+    # The array must exist before it is unfolded, or its maximum is worked out again for every line.
+    arrays = documents.select(F.col(site).alias("site"), lines.alias("lines")).select("site", sized.alias("lines"))
+    arrays = arrays.select("site", F.array_max("lines")["key"].alias("longest"), F.col("lines.key").alias("keys"))
+    return arrays.select("site", "longest", F.explode("keys").alias("line"))
 
 
 def boilerplate_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
