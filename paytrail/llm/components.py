@@ -11,11 +11,22 @@ from pyspark.sql import functions as F
 
 from paytrail.storage import shared_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` stored in the shared checkpoint folder, cut off from what made it."""
-    shared_dir(df.sparkSession)  # sets a folder where a single-machine session has none
-    return df.checkpoint()
+    """``df`` stored in the shared checkpoint folder, cut off from what made it.
+
+    The shuffle files behind it are freed at once, so that a job's steps don't add up on disk.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)  # sets a folder where a single-machine session has none
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
