@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from paytrail.llm.arrays import mix
 from paytrail.llm.components import checkpointed
+from paytrail.storage import new_work_dir
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 4096
@@ -138,7 +139,9 @@ def write_shards(sequences: DataFrame, folder: str, key: int, shard_sequences: i
     Returns the index: (slot, shard, byte_offset, doc_ids) of every sequence. A shard appears under its name
     only when it is complete, so a task that runs again does no harm.
     """
-    sequences = checkpointed(sequences)
+    spark, packed = sequences.sparkSession, new_work_dir(sequences.sparkSession, "token-sequences")
+    sequences.write.option("compression", "zstd").parquet(packed)  # smaller than a checkpoint
+    sequences = spark.read.parquet(packed)
     parts = sequences.groupBy("part").agg(F.count("*").alias("size"))  # a row for each task that packed
     before = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
     count = sequences.count()
