@@ -26,15 +26,15 @@ CHECKPOINT_MARKER = "_checkpoint_binding"
 COMPACTION_POINTER = "_compaction"
 
 
-def precombine(rows: DataFrame, order: Column) -> DataFrame:
+def precombine(rows: DataFrame, order: Column, keys: list[str] = IDENTITY) -> DataFrame:
     """One row per identity (profileType, accountNumber); the row latest in ``order`` wins whole.
 
     ``rows`` has the key fields as columns plus any payload; ties cannot occur when ``order``
     is unique. A map-side partial ``max_by`` keeps a hot identity cheap.
     """
-    payload = [c for c in rows.columns if c not in IDENTITY]
-    best = rows.groupBy(*IDENTITY).agg(F.max_by(F.struct(*payload), order).alias("_w"))
-    return best.select(*IDENTITY, "_w.*")
+    payload = [c for c in rows.columns if c not in keys]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), order).alias("_w"))
+    return best.select(*keys, "_w.*")
 
 
 def versions_view(versions: DataFrame) -> DataFrame:
@@ -59,8 +59,8 @@ def current_versions(versions: DataFrame, as_of_batch: int | None = None) -> Dat
     return best.select(*IDENTITY, "_w.*")
 
 
-def changes_since(versions: DataFrame, batch: int) -> DataFrame:
-    """Identities whose visible profile changed after load ``batch``, in one pass.
+def lengths_since(versions: DataFrame, batch: int) -> DataFrame:
+    """The visible content with two history lengths, in one pass.
 
     ``new_length`` is the current history length, ``previous_length`` the length visible as
     of ``batch`` (null when the identity did not exist then).
@@ -69,17 +69,21 @@ def changes_since(versions: DataFrame, batch: int) -> DataFrame:
     old = F.col("batch_id") <= F.lit(batch)
     order = F.struct("batch_id", "seq")
     agg = flat.groupBy(*IDENTITY).agg(
-        F.max("batch_id").alias("_last_batch"),
         F.max_by(F.struct("IFSC_Code", "value", "batch_id"), order).alias("_now"),
         F.max_by(F.size("value"), F.when(old, order)).alias("previous_length"),
     )
-    return agg.where(F.col("_last_batch") > F.lit(batch)).select(
+    return agg.select(
         *IDENTITY, "_now.IFSC_Code", "_now.batch_id",
         F.size("_now.value").cast("int").alias("new_length"),
         F.col("previous_length").cast("int").alias("previous_length"),
         "_now.value")
 
 
+def changes_since(versions: DataFrame, batch: int) -> DataFrame:
+    """Identities whose visible profile changed after load ``batch``, with both lengths."""
+    return lengths_since(versions, batch).where(F.col("batch_id") > F.lit(batch))
+
+
 def stale_overwrites(versions: DataFrame) -> DataFrame:
     """Identities whose visible history is shorter than some stored version, in one pass."""
     flat = versions_view(versions).withColumn("_len", F.size("value"))
@@ -130,16 +134,17 @@ class ProfileTable:
         self.path = path.rstrip("/")
         self.stored = stored
 
+    def _complete_attempt(self, load: str) -> str | None:
+        for attempt in storage.list_dirs(self.spark, f"{self.path}/{load}"):
+            if storage.exists(self.spark, f"{self.path}/{load}/{attempt}/_SUCCESS"):
+                return f"{load}/{attempt}"
+        return None
+
     def _loads(self) -> dict[int, str]:
         """The complete attempt of each of this table's own loads."""
-        found = {}
-        for load in storage.list_dirs(self.spark, self.path):
-            if not load.startswith("batch_id="):
-                continue
-            for attempt in storage.list_dirs(self.spark, f"{self.path}/{load}"):
-                if storage.exists(self.spark, f"{self.path}/{load}/{attempt}/_SUCCESS"):
-                    found.setdefault(int(load.split("=", 1)[1]), f"{load}/{attempt}")
-        return found
+        loads = [name for name in storage.list_dirs(self.spark, self.path) if name.startswith("batch_id=")]
+        found = {int(load.split("=", 1)[1]): self._complete_attempt(load) for load in loads}
+        return {batch: attempt for batch, attempt in found.items() if attempt}
 
     def _compaction(self) -> dict | None:
         text = storage.read_text(self.spark, f"{self.path}/{COMPACTION_POINTER}")
@@ -185,7 +190,7 @@ class ProfileTable:
         Returns False, writing nothing, when that batch id is already complete (a replay). A
         row with a null or empty account number fails the write and leaves the table as it was.
         """
-        if batch_id in self._loads():
+        if self._complete_attempt(f"batch_id={batch_id}"):
             return False
         attempt = f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
         _stored_rows(profiles).write.partitionBy("profileType").parquet(attempt)

@@ -15,24 +15,21 @@ from paytrail.functions.transactions import REASON, decode_transactions, keep_ro
 from paytrail.operators import history as H
 from paytrail.operators.entries import payer_entries
 from paytrail.operators.ordered import null_safe_join
-from paytrail.operators.publish import as_messages, message_files, number_messages
+from paytrail.operators.publish import as_messages, message_files
+from paytrail.operators.reports import history_summaries
 from paytrail.operators.table import ProfileTable, precombine
 from paytrail.plans.table import stored_table
-from paytrail.schemas import DEFAULT_EVERY_N, KEY_FIELDS
+from paytrail.schemas import DEFAULT_EVERY_N, KEY_FIELDS, PAYER, TOPIC_RECORD
 from paytrail.sources.replay import replay_records
-from paytrail.sources.tables import read_table
-from paytrail.sources.topics import read_landed_topic
+from paytrail.sources.tables import read_table, stream_table
 from paytrail.streaming import jobs as J
 
 KEY = list(KEY_FIELDS)
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed topic as a stream, whether it is stored as one file or as a folder of part files."""
-    path = f"{tables_dir}/{topic}.parquet"
-    if storage.is_folder(spark, path):
-        return read_landed_topic(spark, path, stream=True, max_files_per_trigger=max_files_per_trigger)
-    return read_landed_topic(spark, tables_dir, stream=True, file_glob=f"{topic}.parquet")
+    """A landed topic as a stream from its earliest record."""
+    return stream_table(spark, tables_dir, topic, TOPIC_RECORD, max_files_per_trigger)
 
 
 def _landed_texts(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
@@ -113,11 +110,26 @@ def transaction_archive_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table")
 
 
+def transaction_profile_enrichment(spark: SparkSession, tables_dir: str,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each arriving transaction with what the profile table knows of its payer's past."""
+    work = storage.new_work_dir(spark, "enrichment")
+    payers = read_table(spark, tables_dir, "profile_versions").where(F.col("profileType") == PAYER)
+    history_summaries(payers).write.parquet(f"{work}/payers")
+    transactions = stream_table(spark, tables_dir, "txn_arrivals", max_files_per_trigger=max_files_per_trigger)
+    J.await_all(J.start_enrichment(transactions, spark.read.parquet(f"{work}/payers"), f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out")
+
+
 def profile_stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count-trigger profiles of the archive published as keyed message files."""
+    """Count-trigger profiles of the archive published as keyed message files.
+
+    A transaction fires at most one profile, so its ``seq`` serves as the message's offset and the
+    message bodies are written where they were made.
+    """
     profiles = H.count_trigger_profiles(payer_entries(read_table(spark, tables_dir, "txn_archive")))
     path = storage.new_work_dir(spark, "profile-messages")
-    messages = number_messages(as_messages(profiles, J.DEFAULT_MESSAGE_PARTITIONS), ["fire_seq"], F.lit(0).cast("long"))
+    messages = as_messages(profiles, J.DEFAULT_MESSAGE_PARTITIONS).withColumn("topic_offset", F.col("fire_seq"))
     message_files(messages).write.parquet(path)
     return spark.read.parquet(path).select("msg_key", "value", "topic_partition", "topic_offset")
 
@@ -152,7 +164,7 @@ def replay_backfill_job(spark: SparkSession, tables_dir: str, every_n: int = DEF
         storage.new_work_dir(spark, "replay-quarantine"))
     valid = keep_rows(decoded, F.col(REASON).isNull())
     profiles = H.count_trigger_profiles(payer_entries(valid, carry=["replay_order"]), every_n, order="replay_order")
-    lines = valid.select(F.col("replay_order").alias("fire_seq"), "file_name", "line_no")
+    lines = records.select(F.col("replay_order").alias("fire_seq"), "file_name", "line_no")
     return profiles.join(lines, "fire_seq").select(*KEY, "history_length", "file_name", "line_no", "value")
 
 

@@ -57,18 +57,17 @@ def compact_profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.versions_view(table.versions())
 
 
-def upsert_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the profile topic as one batch into a copy of the stored table; the table after it.
-
-    The batch is precombined (latest arrival per identity, bad messages as the sentinel) and
-    written as the load after the highest stored one.
-    """
-    table = stored_table(spark, tables_dir, "upserted-profiles")
+def arrived_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile topic as one batch: latest arrival per identity, bad messages as the sentinel."""
     bodies = record_bodies(read_table(spark, tables_dir, "profile_messages"))
     rows = M.profiles_or_sentinels(bodies, keep=["append_ts"])
-    batch = TB.precombine(rows, F.struct("append_ts", "topic_partition", "topic_offset")).withColumn(
-        "seq", F.col("topic_offset"))
-    table.write_batch(batch, table.next_batch_id())
+    return TB.precombine(rows, F.struct(*M.ARRIVAL)).withColumn("seq", F.col("topic_offset"))
+
+
+def upsert_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the profile topic as one batch on top of the stored table; the table after it."""
+    table = stored_table(spark, tables_dir, "upserted-profiles")
+    table.write_batch(arrived_profiles(spark, tables_dir), table.next_batch_id())
     return table.current().select("profileType", "accountNumber", "IFSC_Code", "value", "batch_id")
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from paytrail import storage
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -12,3 +15,15 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir``; filters and projections reach the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream, whether it is stored as one file or as a folder of part files."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema or read_table(spark, tables_dir, name).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if storage.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

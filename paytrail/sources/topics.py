@@ -10,27 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytrail.schemas import TOPIC_RECORD
-
 POSITION = ["topic_partition", "topic_offset"]
 
 
-def read_landed_topic(spark: SparkSession, path: str, *, stream: bool = False,
-                      file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed topic folder (Parquet) as a table or as a stream.
-
-    ``file_glob`` picks the topic's files when a folder holds several tables. As a stream,
-    files are taken oldest first and each file is read once.
-    """
-    reader = spark.readStream if stream else spark.read
-    reader = reader.schema(TOPIC_RECORD)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, *, stream: bool = True,
                      options: dict[str, str] | None = None) -> DataFrame:
     """Read a Kafka topic from the earliest offset with the landed-topic columns.
