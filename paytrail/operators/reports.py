@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paytrail.functions.timestamps import local_date, truncate_to_millis
 from paytrail.operators.history import KEY, entry_struct
 from paytrail.operators.ordered import HOT_KEY_ROWS, null_safe_join, ordered_lists, positions
-from paytrail.operators.table import IDENTITY, versions_view
+from paytrail.operators.table import IDENTITY, version_order, versions_view
 from paytrail.schemas import DEFAULT_EVERY_N, SENTINEL_VALUE
 
 PUBLISHED = [*KEY, "history_length"]
@@ -31,7 +31,7 @@ def history_summaries(versions: DataFrame) -> DataFrame:
         F.try_divide(total, F.size(amounts)).alias("mean_amount"),
         F.array_max(amounts).alias("max_amount"),
     )
-    rows = versions_view(versions).select(*IDENTITY, summary.alias("_s"), F.struct("batch_id", "seq").alias("_order"))
+    rows = versions_view(versions).select(*IDENTITY, summary.alias("_s"), version_order().alias("_order"))
     return rows.groupBy(*IDENTITY).agg(F.max_by("_s", "_order").alias("_s")).select(*IDENTITY, "_s.*")
 
 

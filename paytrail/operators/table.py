@@ -6,7 +6,9 @@ once Spark has put its ``_SUCCESS`` file there. Nothing is renamed, so this is s
 stores: a load that died half-written stays invisible, its rerun completes it, and a replayed batch
 id that is already complete does nothing. The visible content is, per identity
 ``(profileType, key.accountNumber)``, the version with the highest ``(batch_id, seq)``; whole rows
-win, histories are never merged. Compaction writes those versions to a new folder and then one
+win, histories are never merged. Versions that a streaming loader wrote also hold their message's
+``arrival``. They rank by it, after all loads from before the stream, so it doesn't matter how the
+stream was cut into batches. Compaction writes those versions to a new folder and then one
 pointer file that names it together with the loads it replaces.
 """
 
@@ -17,13 +19,17 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from paytrail import storage
-from paytrail.schemas import PROFILE_VERSION
+from paytrail.operators.messages import ARRIVAL
+from paytrail.schemas import PROFILE_VERSION, TOPIC_RECORD
 
 IDENTITY = ["profileType", "accountNumber"]
 CHECKPOINT_MARKER = "_checkpoint_binding"
 COMPACTION_POINTER = "_compaction"
+STORED_VERSION = StructType(
+    [*PROFILE_VERSION.fields, StructField("arrival", StructType([TOPIC_RECORD[name] for name in ARRIVAL]))])
 
 
 def precombine(rows: DataFrame, order: Column, keys: list[str] = IDENTITY) -> DataFrame:
@@ -39,14 +45,26 @@ def precombine(rows: DataFrame, order: Column, keys: list[str] = IDENTITY) -> Da
 
 def versions_view(versions: DataFrame) -> DataFrame:
     """Stored versions flattened to the identity columns plus ``IFSC_Code``, ``value``,
-    ``batch_id`` and ``seq``."""
+    ``batch_id``, ``seq`` and ``arrival`` (null for versions without one)."""
+    arrival = F.col("arrival") if "arrival" in versions.columns else F.lit(None).cast(STORED_VERSION["arrival"].dataType)
     return versions.select(
         "profileType", F.col("key.accountNumber").alias("accountNumber"),
-        F.col("key.IFSC_Code").alias("IFSC_Code"), "value", "batch_id", "seq")
+        F.col("key.IFSC_Code").alias("IFSC_Code"), "value", "batch_id", "seq", arrival.alias("arrival"))
+
+
+def version_order() -> Column:
+    """What ranks the versions of an identity; nulls come first."""
+    return F.struct("arrival", "batch_id", "seq")
+
+
+def _winners(flat: DataFrame) -> DataFrame:
+    best = flat.groupBy(*IDENTITY).agg(
+        F.max_by(F.struct("IFSC_Code", "value", "batch_id", "seq", "arrival"), version_order()).alias("_w"))
+    return best.select(*IDENTITY, "_w.*")
 
 
 def current_versions(versions: DataFrame, as_of_batch: int | None = None) -> DataFrame:
-    """The visible content: per identity, the version with the highest (batch_id, seq).
+    """The visible content: the latest version of each identity.
 
     With ``as_of_batch``, only loads up to and including that batch count (time travel); the
     filter reaches the scan, so a partitioned table reads only those folders.
@@ -54,9 +72,7 @@ def current_versions(versions: DataFrame, as_of_batch: int | None = None) -> Dat
     flat = versions_view(versions)
     if as_of_batch is not None:
         flat = flat.where(F.col("batch_id") <= F.lit(as_of_batch))
-    best = flat.groupBy(*IDENTITY).agg(
-        F.max_by(F.struct("IFSC_Code", "value", "batch_id", "seq"), F.struct("batch_id", "seq")).alias("_w"))
-    return best.select(*IDENTITY, "_w.*")
+    return _winners(flat).drop("arrival")
 
 
 def lengths_since(versions: DataFrame, batch: int) -> DataFrame:
@@ -67,7 +83,7 @@ def lengths_since(versions: DataFrame, batch: int) -> DataFrame:
     """
     flat = versions_view(versions)
     old = F.col("batch_id") <= F.lit(batch)
-    order = F.struct("batch_id", "seq")
+    order = version_order()
     agg = flat.groupBy(*IDENTITY).agg(
         F.max_by(F.struct("IFSC_Code", "value", "batch_id"), order).alias("_now"),
         F.max_by(F.size("value"), F.when(old, order)).alias("previous_length"),
@@ -88,7 +104,7 @@ def stale_overwrites(versions: DataFrame) -> DataFrame:
     """Identities whose visible history is shorter than some stored version, in one pass."""
     flat = versions_view(versions).withColumn("_len", F.size("value"))
     agg = flat.groupBy(*IDENTITY).agg(
-        F.max_by(F.struct("_len", "batch_id", "IFSC_Code"), F.struct("batch_id", "seq")).alias("_now"),
+        F.max_by(F.struct("_len", "batch_id", "IFSC_Code"), version_order()).alias("_now"),
         F.max("_len").alias("max_length"),
         F.min_by("batch_id", F.struct((-F.col("_len")).alias("l"), F.col("batch_id").alias("b"))).alias("max_batch_id"),
         F.min(F.struct("IFSC_Code")).alias("_ifsc_lo"),
@@ -112,14 +128,15 @@ def history_entries(current: DataFrame) -> DataFrame:
 
 
 def _stored_rows(profiles: DataFrame) -> DataFrame:
-    """Profile rows (key fields as columns) as stored: key struct, value, seq, profileType."""
+    """Profile rows (key fields as columns) as stored: key struct, value, seq, profileType, any arrival."""
     acct = F.col("accountNumber")
     checked = F.when(acct.isNull() | (acct == ""), F.raise_error(
         F.concat(F.lit("profile with a null or empty account number (profileType "),
                  F.coalesce(F.col("profileType"), F.lit("null")), F.lit(")")))).otherwise(acct)
     return profiles.select(
         F.struct(checked.alias("accountNumber"), F.col("IFSC_Code"), F.col("profileType")).alias("key"),
-        "value", F.col("seq").cast("long").alias("seq"), "profileType")
+        "value", F.col("seq").cast("long").alias("seq"), "profileType",
+        *(name for name in profiles.columns if name == "arrival"))
 
 
 class ProfileTable:
@@ -155,37 +172,41 @@ class ProfileTable:
         return sorted(self._loads())
 
     def next_batch_id(self) -> int:
+        """The first free batch id. A table that a stream loads has none: all further ids are the stream's."""
+        if storage.exists(self.spark, f"{self.path}/{CHECKPOINT_MARKER}"):
+            raise ValueError(f"table {self.path} is loaded by a stream, which takes all further batch ids")
         last = self.batch_ids()[-1:]
         if self.stored is not None:
             last += [b for b in self.stored.agg(F.max("batch_id")).first() if b is not None]
         return max(last, default=-1) + 1
 
     def _read(self, base: str, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(PROFILE_VERSION).option("basePath", base).parquet(*folders)
-        return rows.withColumn("profileType", F.col("key.profileType")).select(*PROFILE_VERSION.fieldNames())
+        rows = self.spark.read.schema(STORED_VERSION).option("basePath", base).parquet(*folders)
+        return rows.withColumn("profileType", F.col("key.profileType")).select(*STORED_VERSION.fieldNames())
 
     def versions(self) -> DataFrame:
-        """Every stored version: key, value, seq, batch_id, profileType."""
+        """Every stored version: key, value, seq, batch_id, profileType, arrival."""
         loads, compaction = self._loads(), self._compaction()
         parts = []
         if compaction:
             base = f"{self.path}/{compaction['folder']}"
             parts.append(self._read(base, [base]))
         elif self.stored is not None:
-            parts.append(self.stored.select(*PROFILE_VERSION.fieldNames()))
+            parts.append(self.stored.select(
+                *PROFILE_VERSION.fieldNames(), F.lit(None).cast(STORED_VERSION["arrival"].dataType).alias("arrival")))
         replaced = set(compaction["replaces"]) if compaction else set()
         own = [f"{self.path}/{folder}" for folder in loads.values() if folder not in replaced]
         if own:
             parts.append(self._read(self.path, own))
         if not parts:
-            return self.spark.createDataFrame([], PROFILE_VERSION)
+            return self.spark.createDataFrame([], STORED_VERSION)
         return parts[0] if len(parts) == 1 else parts[0].unionAll(parts[1])
 
     def current(self, as_of_batch: int | None = None) -> DataFrame:
         return current_versions(self.versions(), as_of_batch)
 
     def write_batch(self, profiles: DataFrame, batch_id: int) -> bool:
-        """Write one load of profiles (key fields as columns, ``value``, ``seq``) as ``batch_id``.
+        """Write one load of profiles (key fields as columns, ``value``, ``seq``, maybe ``arrival``) as ``batch_id``.
 
         Returns False, writing nothing, when that batch id is already complete (a replay). A
         row with a null or empty account number fails the write and leaves the table as it was.
@@ -203,9 +224,9 @@ class ProfileTable:
         finish meanwhile count beside them. Returns the replaced folders, for the owner to drop.
         """
         before, loads = self._compaction(), list(self._loads().values())
-        rows = self.current().select(
+        rows = _winners(versions_view(self.versions())).select(
             F.struct("accountNumber", "IFSC_Code", "profileType").alias("key"),
-            "value", "seq", "batch_id", "profileType")
+            "value", "seq", "batch_id", "profileType", "arrival")
         folder = f"compacted-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy("batch_id", "profileType").parquet(f"{self.path}/{folder}")
         storage.write_text(self.spark, f"{self.path}/{COMPACTION_POINTER}", json.dumps({"folder": folder, "replaces": loads}))

@@ -84,12 +84,12 @@ def profile_builder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published_profiles(spark, run_builder(spark, tables_dir, work))
 
 
-def profile_loader_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def profile_loader_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The loader run over the profile topic into a copy of the stored table; the table after it."""
     table = stored_table(spark, tables_dir, "loaded-profiles")
     checkpoint = storage.new_work_dir(spark, "profile-loader-checkpoint")
-    J.await_all(J.start_profile_loader(spark, topic_stream(spark, tables_dir, "profile_messages"),
-                                       table, checkpoint))
+    messages = topic_stream(spark, tables_dir, "profile_messages", max_files_per_trigger)
+    J.await_all(J.start_profile_loader(spark, messages, table, checkpoint))
     return table.current().select("profileType", "accountNumber", "IFSC_Code", "value")
 
 

@@ -54,7 +54,7 @@ def compact_profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact a copy of the stored table to its current versions and read every stored row back."""
     table = stored_table(spark, tables_dir, "compacted-profiles")
     table.compact()
-    return TB.versions_view(table.versions())
+    return TB.versions_view(table.versions()).drop("arrival")
 
 
 def arrived_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,6 +107,27 @@ def test_loader_resume_and_replay(spark, sf01):
         map(tuple, table.current().select(cols).collect()))
 
 
+def test_loader_table_does_not_depend_on_batches(spark, sf01):
+    """Messages dealt to four batches at random, so that later batches hold earlier arrivals."""
+    folder = os.path.join(tempfile.mkdtemp(prefix="paytrail-topic-"), "mixed")
+    records = spark.read.parquet(f"{sf01}/profile_messages.parquet")
+    for part in range(4):
+        chosen = F.pmod(F.xxhash64("topic_partition", "topic_offset"), F.lit(4)) == part
+        records.where(chosen).coalesce(1).write.mode("append").parquet(folder)
+    work = storage.new_work_dir(spark, "loader-mixed")
+    mixed, whole = ProfileTable(spark, f"{work}/mixed"), ProfileTable(spark, f"{work}/whole")
+    J.await_all(J.start_profile_loader(spark, _stream(spark, folder), mixed, f"{work}/ck"))
+    J.load_profile_batch(spark, records, whole, 0)
+    assert len(mixed.batch_ids()) == 4
+
+    def rows(table):
+        return sorted(map(str, table.current().select("profileType", "accountNumber", "IFSC_Code", "value").collect()))
+
+    assert rows(mixed) == rows(whole)
+    mixed.compact()
+    assert rows(mixed) == rows(whole)
+
+
 def test_end_to_end_table_holds_each_identitys_last_profile(spark, sf001):
     from paytrail.plans.streams import end_to_end_profile_table
     got = end_to_end_profile_table(spark, sf001)
