@@ -5,8 +5,9 @@ rare to matter. The rest get HyperLogLog sketches of their sites, which merge by
 common a line is; only lines whose estimate lies near the threshold are counted exactly.
 
 A document that was copied to many sites repeats all its lines there. Those are content, not
-boilerplate, so a line must also stand in documents that differ: a second sketch counts the longest
-lines of the documents that hold it.
+boilerplate, so a line must also stand in documents that differ: a second sketch counts the surroundings
+of the line, which are the longest other lines of the documents that hold it. However many copies one of
+these documents has, they count once.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from paytrail.llm.components import checkpointed
 
 MIN_SITES = 10
-#: Share of a line's occurrences that must lie in different surroundings.
-MIN_SURROUNDINGS = 0.25
+#: Different surroundings that a line must have. Fewer than sites, as one document may stand on several.
+MIN_SURROUNDINGS = 5
 #: Sketches of 2**12 buckets err by under 2%; estimates this near the threshold are counted exactly.
 NEAR_SHARE = 0.1
 _SKETCH_BITS = 12
@@ -29,13 +30,16 @@ def _key(line: Column) -> Column:
 
 
 def _lines(documents: DataFrame, site: str) -> DataFrame:
-    """(site, line, longest): hashes of each line with text, and of its document's longest line."""
+    """(site, line, around): hashes of each different line with text, and of its document's longest other line."""
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    sized = F.transform("lines", lambda x: F.named_struct(F.lit("size"), F.length(x), F.lit("key"), _key(x)))
-    # The array must exist before it is unfolded, or its maximum is worked out again for every line.
+    sized = F.transform("lines", lambda x: F.named_struct(F.lit("size"), F.length(F.trim(x)), F.lit("key"), _key(x)))
+    # The arrays must exist before they are unfolded, or their maximum is worked out again for every line.
     arrays = documents.select(F.col(site).alias("site"), lines.alias("lines")).select("site", sized.alias("lines"))
-    arrays = arrays.select("site", F.array_max("lines")["key"].alias("longest"), F.col("lines.key").alias("keys"))
-    return arrays.select("site", "longest", F.explode("keys").alias("line"))
+    arrays = arrays.select("site", "lines", F.array_max("lines")["key"].alias("longest"))
+    second = F.array_max(F.filter("lines", lambda x: x["key"] != F.col("longest")))["key"]
+    arrays = arrays.select("site", "longest", second.alias("second"), F.array_distinct("lines.key").alias("keys"))
+    around = F.when(F.col("line") == F.col("longest"), F.col("second")).otherwise(F.col("longest"))
+    return arrays.select("site", "longest", "second", F.explode("keys").alias("line")).select("site", "line", around.alias("around"))
 
 
 def boilerplate_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
@@ -48,12 +52,11 @@ def boilerplate_lines(documents: DataFrame, site: str = "source", min_sites: int
     lines = lines.join(common.select("line"), "line")
     spread = checkpointed(
         lines.groupBy("line").agg(
-            F.count("*").alias("times"),
             F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), _SKETCH_BITS)).alias("sites"),
             F.max(F.col("site").isNull().cast("int")).alias("no_site"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("longest", _SKETCH_BITS)).alias("surroundings"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("around", _SKETCH_BITS)).alias("surroundings"),
         )
-        .where(F.col("surroundings") >= F.greatest(F.lit(2), F.col("times") * MIN_SURROUNDINGS))
+        .where(F.col("surroundings") >= MIN_SURROUNDINGS)
         .withColumn("sites", F.col("sites") - F.col("no_site"))
     )
     margin = max(1.0, min_sites * NEAR_SHARE)
