@@ -18,15 +18,23 @@ from pyspark.sql import DataFrame
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown.
-HIDDEN = set("head title script style noscript template iframe object audio video canvas svg math datalist textarea select".split())
+HIDDEN = set("head title script style noscript template iframe object audio video canvas datalist".split())
+#: Parts of drawings and formulas that are never shown.
+HIDDEN_PARTS = set("defs desc metadata symbol annotation annotation-xml".split())
+#: What may stand in a head; anything else ends it.
+HEAD_CONTENT = set("head html base basefont bgsound link meta title style script noscript noframes template".split())
 #: Elements whose content is not markup.
 RAW = set("script style textarea title iframe noscript xmp".split())
 BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form"
     " header hgroup html legend li main menu nav ol section summary table ul tr caption".split()
 )
+#: Other elements whose text stands on lines of its own.
+LINES = set("text textarea select option optgroup".split())
+#: Elements that keep blanks and line breaks.
+KEPT = set("pre textarea xmp".split())
 #: Blocks with a blank line before and after.
-SPACED = set("p h1 h2 h3 h4 h5 h6 pre ul ol dl table blockquote hr".split())
+SPACED = set("p h1 h2 h3 h4 h5 h6 pre xmp ul ol dl table blockquote hr".split())
 #: What an opening tag closes first, and the elements that stop the search.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu", "table"}),
@@ -47,11 +55,19 @@ MAX_PADDED = 60
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
 )
-_HIDING = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_COLSPAN = re.compile(r"colspan\s*=\s*[\"']?(\d{1,3})", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']\S*)))?")
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
+def _attributes(rest: str) -> dict[str, str]:
+    """Values by name of the attributes in a tag; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(rest):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
 class _Flow:
     """Text in lines; breaks between blocks are as wide as the widest one asked for."""
 
@@ -121,11 +137,20 @@ class _Renderer:
         self.lists: list[int | None] = []
         self.tables: list[tuple[_Flow, list[list[str]], int]] = []  # (outer flow, rows, cells yet to fill)
 
-    def text(self, text: str) -> None:
+    def text(self, text: str, escaped: bool = True) -> None:
+        if self.hidden and text.strip():
+            self._end_head()
         if not self.hidden and text:
-            self.flow.add(html.unescape(text), kept=self.kept > 0)
+            self.flow.add(html.unescape(text) if escaped else text, kept=self.kept > 0)
+
+    def _end_head(self) -> None:
+        while self.open and self.open[-1][0] == "head":
+            self._close()
 
-    def start(self, name: str, rest: str) -> None:
+    def start(self, name: str, rest: str) -> bool:
+        """Open an element, unless it has no content."""
+        if name not in HEAD_CONTENT:
+            self._end_head()
         closes, stops = IMPLIED_ENDS.get(name, (set(), set()))
         if closes:
             self._close_any(closes, stops)
@@ -134,12 +159,17 @@ class _Renderer:
         if name in VOID:
             if not self.hidden and name in ("br", "hr"):
                 self.flow.line_feed() if name == "br" else self.flow.end_line(2)
-            return
-        hides = name in HIDDEN or bool(rest) and bool(_HIDING.search(rest))
+            return False
+        empty = rest.endswith("/")
+        drawn = (empty or name in HIDDEN_PARTS) and any(x in ("svg", "math") for x in (name, *(opened for opened, _ in self.open)))
+        if drawn and empty:
+            return False
+        attributes = _attributes(rest) if rest else {}
+        hides = name in HIDDEN or drawn or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         self.open.append((name, hides))
         self.hidden += hides
         if self.hidden:
-            return
+            return True
         self._block(name)
         if name in ("ul", "ol", "menu"):
             self.lists.append(0 if name == "ol" else None)
@@ -148,7 +178,7 @@ class _Renderer:
                 self.lists[-1] += 1
             number = self.lists[-1] if self.lists else None
             self.flow.mark("  " * (len(self.lists) - 1) + (f"{number}. " if number else "- "))
-        elif name == "pre":
+        elif name in KEPT:
             self.kept += 1
         elif name == "table":
             self.tables.append((self.flow, [], 0))
@@ -156,14 +186,15 @@ class _Renderer:
             self.tables[-1][1].append([])
         elif name in ("td", "th") and self.tables:
             outer, rows, _ = self.tables[-1]
-            span = _COLSPAN.search(rest)
+            span = re.match(r"\s*(\d{1,3})", attributes.get("colspan", ""))
             self.tables[-1] = (outer, rows, int(span[1]) - 1 if span else 0)
             self.flow = _Flow()
+        return True
 
     def _block(self, name: str) -> None:
         if name in SPACED and not (name in ("ul", "ol") and self.lists):
             self.flow.end_line(2)
-        elif name in BLOCKS:
+        elif name in BLOCKS or name in LINES:
             self.flow.end_line()
 
     def end(self, name: str) -> None:
@@ -192,7 +223,7 @@ class _Renderer:
             self.lists.pop()
         elif name == "li":
             self.flow.mark("")
-        elif name == "pre":
+        elif name in KEPT:
             self.kept -= 1
         elif name in ("td", "th") and self.tables:
             outer, rows, more = self.tables[-1]
@@ -218,10 +249,11 @@ def visible_text(page: str) -> str:
         if match["end"]:
             out.end(name)
             continue
-        out.start(name, match["rest"])
-        if name in RAW:
+        if out.start(name, match["rest"]) and name in RAW:
             close = re.compile(f"</{re.escape(name)}(?=[\\s/>])", re.I).search(page, at)
-            at = close.start() if close else len(page)
+            end = close.start() if close else len(page)
+            out.text(page[at:end], escaped=name != "xmp")
+            at = end
     out.text(page[at:])
     while out.open:
         out._close()
