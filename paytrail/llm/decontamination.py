@@ -4,7 +4,7 @@ The CGK embedding turns edit distance into Hamming distance: a walk reads a text
 random bit of the word it stands on decides whether it moves on or reads the word again. Walks over two
 similar texts fall back into step after an edit. Each repetition uses other random bits and keeps a few
 fixed steps of the walk as a key; texts with a common key are compared by exact edit distance over a
-window as long as the item.
+window as long as the item. Short items are found word for word only.
 
 The benchmark is the small side: its keys are broadcast in blocks of ``ITEMS_PER_PASS`` items, with one
 pass over the documents for each block.
@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytrail.llm.arrays import SpanHashes, mix, text_blocks, word_spans
+from paytrail.llm.arrays import SpanHashes, mix, shingle_hashes, text_blocks, word_spans
 
 #: A window matches if at most this share of the item's words must be edited.
 MAX_EDITS = 0.2
-#: Shorter items are ordinary phrases and are not searched for.
+#: Shorter items must occur word for word, as an edit makes them another phrase.
 MIN_ITEM_WORDS = 8
 ITEMS_PER_PASS = 10_000
 
@@ -85,11 +85,17 @@ class _Index:
 
     def __init__(self, items: list[tuple[object, str]]) -> None:
         self.ids, self.words, keys, places = [], [], [], []
+        short: dict[int, list[tuple[int, int]]] = {}
         for item_id, text in items:
             data = _LOWER[np.frombuffer(text.encode(), np.uint8)]
             starts, ends, _ = word_spans(data, np.array([0, len(data)]))
             words = SpanHashes(data).of(starts, ends)
+            if not len(words):
+                continue
             if len(words) < MIN_ITEM_WORDS:
+                short.setdefault(len(words), []).append((int(shingle_hashes(words, len(words))[0]), len(self.ids)))
+                self.ids.append(item_id)
+                self.words.append(words)
                 continue
             for found, last in walk_keys(words, np.arange(len(words))):
                 inside = np.flatnonzero(last < len(words))
@@ -102,6 +108,22 @@ class _Index:
         self.keys, self.places = keys[order], (np.concatenate(places) if places else np.zeros(0, np.int64))[order]
         self.filter = np.zeros(1 << 22, dtype=bool)
         self.filter[keys >> np.uint64(42)] = True
+        self.short = [(size, np.array([key for key, _ in found], np.uint64), [item for _, item in found])
+                      for size, found in ((size, sorted(found)) for size, found in short.items())]
+
+    def exact(self, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(row, item, from, to): the first place of each short item in each row."""
+        for size, keys, items in self.short:
+            hashes = shingle_hashes(words, size)
+            low, high = (np.searchsorted(keys, hashes, side) for side in ("left", "right"))
+            place = np.flatnonzero(high > low)
+            row = np.searchsorted(firsts, place, "right") - 1
+            inside = place + size <= firsts[row + 1]
+            place, row = place[inside], row[inside]
+            _, once = np.unique(row * len(keys) + low[place], return_index=True)
+            for at, where in zip(place[once].tolist(), row[once].tolist()):
+                for item in items[low[at] : high[at]]:
+                    yield where, item, at, at + size
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """Distinct (item, first word) pairs with a common key; the first word may lie before the text."""
@@ -146,7 +168,9 @@ def _search(documents: DataFrame, items: list[tuple[object, str]], item_type: st
             data = _LOWER[data]
             starts, ends, firsts = word_spans(data, offsets)
             words = SpanHashes(data).of(starts, ends)
-            best: dict[tuple[int, int], tuple[int, int, int]] = {}
+            best: dict[tuple[int, int], tuple[int, int, int]] = {
+                (row, item): (0, at, end) for row, item, at, end in index.exact(words, firsts)
+            }
             for item, start in index.candidates(words):
                 wanted = index.words[item]
                 middle = min(max(start + len(wanted) // 2, 0), len(words) - 1)
@@ -173,7 +197,7 @@ def _search(documents: DataFrame, items: list[tuple[object, str]], item_type: st
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, n_edits): the nearest passage of each item in each document.
 
-    Words are compared without ASCII case. Null or short item texts match nothing, null documents hold
+    Words are compared without ASCII case. Null or empty item texts match nothing, null documents hold
     nothing, and items with equal texts are all reported.
     """
     numeric = benchmark.schema["item_id"].dataType.simpleString() in ("bigint", "int", "smallint", "tinyint")
