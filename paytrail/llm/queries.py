@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paytrail.llm import (
+    alignment,
     boilerplate,
     decontamination,
+    mixing,
     page_text,
     passages,
     quality,
@@ -19,6 +21,7 @@ from paytrail.llm import (
     token_shards,
     toxicity,
 )
+from paytrail.llm.components import checkpointed
 from paytrail.storage import new_work_dir
 
 #: Seed of the training order.
@@ -92,3 +95,20 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page."""
     return page_text.extract_text(_table(spark, folder, "pages"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of all sources takes of every document. Sources weigh 1, 2, 3, 1, ... in the order of their names."""
+    sized = checkpointed(_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("size")))
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
+    weights = sized.select("source").distinct().select("source", (1 + (place - 1) % 3).alias("weight"))
+    return mixing.mix_sources(sized, weights).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are."""
+    vocabularies = _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model")
+    aligned = alignment.align_documents(_table(spark, folder, "documents").select("doc_id", "text"), *vocabularies)
+    stored = new_work_dir(spark, "aligned-tokens")
+    aligned.drop("text").write.parquet(stored)
+    return alignment.weigh_links(spark.read.parquet(stored), *vocabularies)
