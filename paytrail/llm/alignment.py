@@ -2,11 +2,11 @@
 
 Both tokenizers cut a text into runs of bytes. Where a token of each ends at the same byte, the text has a
 shared cut, and the tokens between two neighbouring shared cuts form a group that can't be split further.
-Cuts are found by divide and conquer: a shared end near the middle is located by bisection, then both
-halves are searched, until a part has no shared cut left.
+Cuts are found by divide and conquer: a shared end near the middle is located by bisection, then both halves
+are searched, until a part has no shared cut left. All parts of a block of texts are searched side by side.
 
 Both tokenizers start anew at the blank before a word: one splits texts there, the other has no pieces that
-go on into such a blank. A task therefore encodes and aligns each distinct stretch of text only once.
+go on into such a blank. So each distinct stretch of a block is encoded and aligned only once.
 
 Two tokens that end together differ only in length, so one spells the end of the other. The vocabularies
 thus allow few pairs (some hundred thousand), whatever the size of the corpus, and counts of all pairs fit
@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,48 +33,43 @@ from paytrail.llm.arrays import row_sums, text_blocks
 from paytrail.llm.token_automaton import byte_symbols
 
 BLOCK_BYTES = 4 << 20
-#: Distinct stretches of text that a task remembers.
-REMEMBERED_STRETCHES = 300_000
 _ADDED = {"n_a": "long", "n_b": "long", "n_groups": "long", "groups_sha256": "string", "links": "array<int>"}
 _GROUPS = "array<struct<a: array<int>, b: array<int>>>"
 
 
-def shared_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int, int, int]]:
-    """(first a, past last a, first b, past last b) of each group; both lists rise and have the same last end."""
-    groups, parts = [], [(0, len(ends_a), 0, len(ends_b))]
-    while parts:
-        from_a, to_a, from_b, to_b = parts.pop()
-        middle = (from_a + to_a - 1) // 2
-        for i in _outwards(middle, from_a, to_a - 1):
-            j = bisect_left(ends_b, ends_a[i], from_b, to_b - 1)
-            if j < to_b - 1 and ends_b[j] == ends_a[i]:
-                parts += [(i + 1, to_a, j + 1, to_b), (from_a, i + 1, from_b, j + 1)]
-                break
-        else:
-            groups.append((from_a, to_a, from_b, to_b))
-    return groups
-
-
-def _outwards(middle: int, start: int, end: int) -> Iterator[int]:
-    """The numbers from ``start`` to before ``end``, those nearest to ``middle`` first."""
-    for step in range(max(middle - start + 1, end - middle)):
-        if start <= middle - step < end:
-            yield middle - step
-        if step and middle + step < end:
-            yield middle + step
+def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in both lists of the ends they share, in order. Both rise and have the same last end."""
+    found, start, end = [np.array([len(ends_a) - 1])], np.array([0]), np.array([len(ends_a) - 1])
+    while len(start):  # search from before each part's end on
+        middle = (start + end) // 2
+        at, searched = middle.copy(), np.arange(len(middle))
+        while len(searched):
+            # The next end of b, then the next end of a, and so on until they agree.
+            other = ends_b[np.searchsorted(ends_b, ends_a[at[searched]])]
+            further = np.searchsorted(ends_a, other)
+            apart = ends_a[at[searched]] != other
+            at[searched] = further
+            searched = searched[apart & (further < end[searched])]
+        cut = at < end
+        found.append(at[cut])
+        start, end = np.concatenate((start, at[cut] + 1)), np.concatenate((middle, end[cut]))
+        start, end = start[start < end], end[start < end]
+    cuts = np.sort(np.concatenate(found))
+    return cuts, np.searchsorted(ends_b, ends_a[cuts])
 
 
 class TokenizerPair:
     """A byte-level BPE vocabulary (a, ``tokenizers`` library) and a piece model with byte fallback (b, ``sentencepiece``)."""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._a = Tokenizer.from_str(byte_vocabulary)
         self._a.encode_special_tokens = True  # their strings in a text are ordinary text
         self._a.no_padding()
         self._a.no_truncation()
         self._b = SentencePieceProcessor(model_proto=piece_model)
-        symbols = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-        vocabulary = json.loads(byte_vocabulary)["model"]["vocab"]
+        spec, symbols = json.loads(byte_vocabulary), {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+        vocabulary = spec["model"]["vocab"]
         self.a_bytes = [b""] * (1 + max(vocabulary.values()))
         for label, token in vocabulary.items():
             self.a_bytes[token] = bytes(symbols[c] for c in label)
@@ -83,15 +78,18 @@ class TokenizerPair:
             bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else b"" if self._b.is_control(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(pieces)
         ]
-        split = json.loads(byte_vocabulary)["pre_tokenizer"] or {}
+        split = spec["pre_tokenizer"] or {}
         if not split.get("use_regex") or split["add_prefix_space"] or any(re.search(rb"[^ ] ", piece) for piece in self.b_bytes):
             raise ValueError("a tokenizer doesn't start anew at the blank before a word")
         #: Every pair of tokens that can end together, as a << 32 | b, in rising order.
         self.pairs = self._possible_pairs()
-        self._known: dict[bytes, tuple] = {}
+        self.a_sizes, self.b_sizes = (np.array([*map(len, tokens)]) for tokens in (self.a_bytes, self.b_bytes))
+        digits = [str(token).encode() for token in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        self._id_sizes = np.array([*map(len, digits)])
+        self._ids = np.array(digits, f"S{self._id_sizes.max() + 1}").view(np.uint8).reshape(len(digits), -1)
 
     def _possible_pairs(self) -> np.ndarray:
-        ids_a, ids_b = ({}, {})
+        ids_a, ids_b = {}, {}
         for ids, tokens in ((ids_a, self.a_bytes), (ids_b, self.b_bytes)):
             for token, spelling in enumerate(tokens):
                 if spelling:
@@ -107,30 +105,28 @@ class TokenizerPair:
         }
         return np.array(sorted(found), np.int64)
 
-    def stretches(self, stretches: list[bytes]) -> list[tuple]:
-        """(a tokens, b tokens, links as bytes, groups as text) of each stretch; None where tokens don't spell it."""
-        known = self._known
-        new = [s for s in stretches if s not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED_STRETCHES:
-                known.clear()
-                new = stretches
-            texts = [s.decode("utf-8", "replace") for s in new]
-            in_a = self._a.encode_batch_fast(texts, add_special_tokens=False)
-            in_b = self._b.encode([text[1:] for text in texts], num_threads=1)  # b puts a blank before every text
-            for stretch, a, b in zip(new, in_a, in_b):
-                known[stretch] = self._aligned(stretch, a.ids, b)
-        return [known[s] for s in stretches]
-
-    def _aligned(self, stretch: bytes, a: list[int], b: list[int]) -> tuple | None:
-        spelled_a, spelled_b = [self.a_bytes[t] for t in a], [self.b_bytes[t] for t in b]
-        if b"".join(spelled_a) != stretch or b"".join(spelled_b) != stretch:
-            return None
-        ends_a, ends_b = np.cumsum([*map(len, spelled_a)]).tolist(), np.cumsum([*map(len, spelled_b)]).tolist()
-        groups = shared_groups(ends_a, ends_b)
-        links = np.searchsorted(self.pairs, [a[i - 1] << 32 | b[j - 1] for _, i, _, j in groups])
-        text = ";".join(f"{','.join(map(str, a[h:i]))}|{','.join(map(str, b[j:k]))}" for h, i, j, k in groups)
-        return len(a), len(b), links.astype(np.int32).tobytes(), text.encode()
+    def encode(self, stretches: list[bytes]) -> list[tuple[list[int], list[int]] | None]:
+        """The tokens of both for stretches that begin with a blank; None where the tokens don't spell it exactly."""
+        texts = [stretch.decode("utf-8", "replace") for stretch in stretches]
+        in_a = (found.ids for found in self._a.encode_batch_fast(texts, add_special_tokens=False))
+        in_b = self._b.encode([text[1:] for text in texts], num_threads=1)  # b puts a blank before every text
+        spell_a, spell_b = self.a_bytes.__getitem__, self.b_bytes.__getitem__
+        return [
+            (a, b) if b"".join(map(spell_a, a)) == stretch == b"".join(map(spell_b, b)) else None
+            for stretch, a, b in zip(stretches, in_a, in_b)
+        ]
+
+    def group_texts(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """``a1,a2|b1;a3|b2,b3;`` for all groups, and where each group's text ends."""
+        sizes_a, sizes_b = np.diff(cuts_a, prepend=-1), np.diff(cuts_b, prepend=-1)
+        places_a = np.arange(len(a)) + np.repeat(cuts_b + 1 - sizes_b, sizes_a)  # behind the b tokens of earlier groups
+        places_b = np.arange(len(b)) + np.repeat(cuts_a + 1, sizes_b)
+        tokens, marks = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+        tokens[places_a], tokens[places_b] = a, b
+        marks[places_a[cuts_a]], marks[places_b[cuts_b]] = ord("|"), ord(";")
+        letters, sizes = self._ids[tokens], self._id_sizes[tokens]
+        letters[np.arange(len(tokens)), sizes] = marks
+        return letters[letters != 0].tobytes(), np.cumsum(sizes + 1)[places_b[cuts_b]]
 
 
 _loaded: dict[str, TokenizerPair] = {}
@@ -155,6 +151,16 @@ def _starts_of_stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _gather(sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Positions of the members of the ``chosen`` lists, if lists of these ``sizes`` lie end to end."""
+    taken = sizes[chosen]
+    return np.repeat((np.cumsum(sizes) - sizes)[chosen] - np.cumsum(taken) + taken, taken) + np.arange(taken.sum())
+
+
+def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), values)
+
+
 def align_documents(documents: DataFrame, byte_vocabulary: str, piece_model: str, with_groups: bool = False) -> DataFrame:
     """All columns of ``documents`` with the alignment of its ``text`` under two vocabulary files.
 
@@ -173,36 +179,43 @@ def align_documents(documents: DataFrame, byte_vocabulary: str, piece_model: str
         pair = _tokenizers(*shared.value)
         for rows, data, offsets in text_blocks(batches, "text", BLOCK_BYTES):
             empty = np.diff(offsets) == 0
-            data = np.insert(data, offsets[:-1], 0x20)
-            offsets = offsets + np.arange(len(offsets))
+            data, offsets = np.insert(data, offsets[:-1], 0x20), offsets + np.arange(len(offsets))
             starts = _starts_of_stretches(data, offsets)
             bounds = np.append(starts, len(data)).astype(np.int64)
             cut = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
             coded = pc.dictionary_encode(cut)
             codes, first = coded.indices.to_numpy(), np.searchsorted(starts, offsets)
-            found = pair.stretches(coded.dictionary.to_pylist())
-            spelled = np.array([f is not None for f in found])
-            found = [f or (0, 0, b"", b"") for f in found]
-            whole = ~empty & (row_sums(~spelled[codes], first) == 0)
-            n_a, n_b = (row_sums(np.array([f[k] for f in found])[codes], first) * whole for k in (0, 1))
-            links = [np.frombuffer(f[2], np.int32) for f in found]
-            texts = [f[3] for f in found]
-            columns = [[], [], []]
-            for kept, start, end in zip(whole, first[:-1], first[1:]):
-                own = codes[start:end].tolist() if kept else []
-                text = b";".join(map(texts.__getitem__, own))
-                columns[0].append(hashlib.sha256(text).hexdigest() if kept else "")
-                columns[1].append(np.concatenate([links[c] for c in own]) if kept else np.zeros(0, np.int32))
-                if with_groups:
-                    ids = [[[*map(int, side.split(b","))] for side in group.split(b"|")] for group in text.split(b";") if group]
-                    columns[2].append([{"a": a, "b": b} for a, b in ids])
-            sizes = np.array([*map(len, columns[1])], np.int64)
-            ends = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
-            arrays = [pa.array(n_a), pa.array(n_b), pa.array(sizes), pa.array(columns[0], pa.string()),
-                      pa.ListArray.from_arrays(ends, pa.array(np.concatenate(columns[1])))]
+            found = pair.encode(coded.dictionary.to_pylist())
+            unspelled = np.array([tokens is None for tokens in found])
+            whole = ~empty & (row_sums(unspelled[codes], first) == 0)
+
+            # Tokens, groups and links of the distinct stretches, one after the other.
+            a, b = (np.array([token for tokens in found if tokens for token in tokens[k]], np.int64) for k in (0, 1))
+            n_a, n_b = (np.array([len(tokens[k]) if tokens else 0 for tokens in found], np.int64) for k in (0, 1))
+            cuts_a, cuts_b = np.zeros((2, 0), np.int64)
+            written, ends = b"", np.zeros(0, np.int64)
+            if len(a):
+                cuts_a, cuts_b = shared_cuts(np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b]))
+                written, ends = pair.group_texts(a, b, cuts_a, cuts_b)
+            links = np.searchsorted(pair.pairs, a[cuts_a] << 32 | b[cuts_b]).astype(np.int32)
+            last = np.searchsorted(cuts_a, np.cumsum(n_a))
+            groups, stops = np.diff(last, prepend=0), np.concatenate(([0], ends))[last].tolist()
+            texts = [written[i:j] for i, j in zip([0, *stops], stops)]
+
+            # The same for whole texts.
+            codes_of = [codes[i:j] if kept else codes[:0] for i, j, kept in zip(first[:-1], first[1:], whole)]
+            joined = (b"".join(map(texts.__getitem__, own.tolist()))[:-1] for own in codes_of)
+            digests = [hashlib.sha256(text).hexdigest() if text else "" for text in joined]
+            chosen = np.concatenate(codes_of)
+            n_groups = row_sums(groups[codes], first) * whole
+            arrays = [pa.array(row_sums(n_a[codes], first) * whole), pa.array(row_sums(n_b[codes], first) * whole), pa.array(n_groups),
+                      pa.array(digests, pa.string()), _lists(pa.array(links[_gather(groups, chosen)]), n_groups)]
             if with_groups:
-                ids = pa.list_(pa.int32())
-                arrays.append(pa.array(columns[2], pa.list_(pa.struct([("a", ids), ("b", ids)]))))
+                sides = [
+                    _lists(pa.array(tokens[_gather(count, chosen)].astype(np.int32)), np.diff(cuts, prepend=-1)[_gather(groups, chosen)])
+                    for tokens, count, cuts in ((a, n_a, cuts_a), (b, n_b, cuts_b))
+                ]
+                arrays.append(_lists(pa.StructArray.from_arrays(sides, ["a", "b"]), n_groups))
             yield pa.RecordBatch.from_arrays([*rows.columns, *arrays], [*rows.schema.names, *added])
 
     names = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]

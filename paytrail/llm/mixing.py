@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paytrail.llm.components import checkpointed
 
 #: About this many documents share one range of keys.
-RANGE_ROWS = 65_536
+RANGE_ROWS = 8_192
 #: Budgets are sent to every task if there are at most this many sources, else joined by a shuffle.
 FEW_SOURCES = 10_000
 

@@ -30,8 +30,9 @@ _END = "\x00"
 
 def word_counts(documents: DataFrame, min_length: int = 6, min_count: int = 5) -> DataFrame:
     """(word, n): the words of all texts, with A-Z in lower case, of at least that length and count."""
-    words = documents.select(F.explode(F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(WORD), F.lit(0))).alias("word"))
-    counts = words.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
+    words = documents.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    spelled = words.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
+    counts = spelled.groupBy(F.translate("word", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") >= min_count)
 
 

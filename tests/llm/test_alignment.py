@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -79,10 +80,9 @@ def test_empty_table(spark):
     assert alignment.weigh_links(alignment.align_documents(documents, *_files()), *_files()).count() == 0
 
 
-def test_groups_end_at_every_shared_end():
+def test_cuts_are_all_shared_ends():
     pick = random.Random(5)
     for size in [1, 2, 3, 10, 200] * 40:
-        a, b = (sorted({*pick.sample(range(1, 2 * size), pick.randint(1, size)), 2 * size}) for _ in range(2))
-        groups = alignment.shared_groups(a, b)
-        assert [a[to - 1] for _, to, _, _ in groups] == [b[to - 1] for *_, to in groups] == sorted({*a} & {*b})
-        assert [g[0] for g in groups] == [0, *(g[1] for g in groups[:-1])] and [g[2] for g in groups] == [0, *(g[3] for g in groups[:-1])]
+        a, b = (np.array(sorted({*pick.sample(range(1, 2 * size), pick.randint(1, size)), 2 * size})) for _ in range(2))
+        cuts_a, cuts_b = alignment.shared_cuts(a, b)
+        assert a[cuts_a].tolist() == b[cuts_b].tolist() == sorted({*a.tolist()} & {*b.tolist()})
