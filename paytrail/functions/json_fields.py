@@ -18,9 +18,37 @@ MESSAGE_TIME_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][
 FIRST_MILLIS, LAST_MILLIS = -62135596800000, 253402300799999
 
 
-def parse(text: str) -> str:
-    """Parse JSON text; null for invalid JSON (also single quotes and repeated names)."""
-    return f"try_parse_json({text})"
+# A JSON number, and a number in text (white space around it and a sign are fine).
+_JSON_NUMBER = "-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
+NUMBER_TEXT = "^\\\\s*[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?\\\\s*$"
+
+
+def _name_pattern(name: str) -> str:
+    """Matches a field name of which any character may be written as an escape."""
+    return "".join(f"(?:{c}|\\\\\\\\u(?i:{ord(c):04x}))" for c in name)
+
+
+def quote_numbers(text: str, names: tuple[str, ...]) -> str:
+    """JSON text in which the numbers of the fields ``names``, at any depth, are text.
+
+    A parsed number loses its spelling (``12.50``, ``1e5``, or digits beyond a double), so it is quoted
+    before. Within a JSON string no name can stand between plain quotes and before a colon.
+    """
+    fields = "|".join(map(_name_pattern, names))
+    return f"regexp_replace({text}, '(\"(?:{fields})\"\\\\s*:\\\\s*)({_JSON_NUMBER})(?=[\\\\s,}}])', '$1\"$2\"')"
+
+
+def parse(text: str, text_names: tuple[str, ...]) -> str:
+    """Parse JSON text; null for invalid JSON (also single quotes and repeated names).
+
+    Numbers in the fields ``text_names`` are read as text.
+    """
+    return f"try_parse_json({quote_numbers(text, text_names)})"
+
+
+def bind(value: str, name: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is worked out once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
 
 
 def field(v: str, name: str) -> str:
@@ -62,17 +90,9 @@ def text_bad(k: str) -> str:
     return f"(startswith({k}, 'OBJECT') OR startswith({k}, 'ARRAY'))"
 
 
-def text_value(x: str, k: str, body: str | None = None, name: str | None = None) -> str:
-    """Text as given; a number becomes its text. Missing or null gives null.
-
-    A parsed number has lost its spelling (``12.50``, ``1e5``, or digits beyond a double), so it is
-    read from the message ``body`` where field ``name`` stands only once.
-    """
-    spelled = ""
-    if body and name:
-        number = f'[{{,]\\\\s*"{name}"\\\\s*:\\\\s*(-?[0-9][0-9.eE+-]*)'
-        spelled = f"WHEN {k} IN ('DOUBLE', 'FLOAT') OR startswith({k}, 'DECIMAL') THEN regexp_extract({body}, '{number}', 1) "
-    return f"CASE WHEN {absent(k)} THEN CAST(NULL AS STRING) {spelled}ELSE variant_get({x}, '$', 'string') END"
+def text_value(x: str, k: str) -> str:
+    """Text as given; a boolean becomes its text. Missing or null gives null."""
+    return f"CASE WHEN {absent(k)} THEN CAST(NULL AS STRING) ELSE variant_get({x}, '$', 'string') END"
 
 
 def _number(k: str) -> str:
@@ -83,7 +103,8 @@ def amount_number(x: str, k: str) -> str:
     """The amount as a double: 0.0 when missing or null; null when it is not a number or
     text holding one (booleans, objects and arrays included)."""
     return (f"CASE WHEN {absent(k)} THEN CAST(0.0 AS DOUBLE) "
-            f"WHEN {_number(k)} OR {k} = 'STRING' THEN try_variant_get({x}, '$', 'double') END")
+            f"WHEN {_number(k)} OR ({k} = 'STRING' AND variant_get({x}, '$', 'string') RLIKE '{NUMBER_TEXT}') "
+            f"THEN try_variant_get({x}, '$', 'double') END")
 
 
 def time_text_value(text: str) -> str:

@@ -17,6 +17,7 @@ from paytrail.functions.timestamps import to_message_text
 from paytrail.functions.transactions import REASON, body_checks
 from paytrail.schemas import ENTRY_FIELDS, KEY_FIELDS, MESSAGE_TIME_FORMAT, MESSAGE_ZONE, PROFILE_FIELDS, SENTINEL_VALUE
 
+TEXT_FIELDS = (*KEY_FIELDS, "txnId")
 ENTRY_TYPE = "struct<settlementAmount:double,txnId:string,txnInitTimestamp:timestamp>"
 HISTORY_TYPE = f"array<{ENTRY_TYPE}>"
 KEY_TYPE = "struct<accountNumber:string,IFSC_Code:string,profileType:string>"
@@ -73,7 +74,7 @@ def decode_profiles(df: DataFrame, text: str = "value_text") -> DataFrame:
     is extracted once, in layers, and every rule reads those columns.
     """
     t = f"`{text}`"
-    step = df.select("*", F.expr(J.parse(t)).alias("_v"))
+    step = df.select("*", F.expr(J.parse(t, TEXT_FIELDS)).alias("_v"))
     step = step.select("*", F.expr(J.as_object("_v")).alias("_obj"), F.expr(J.field("_v", "key")).alias("_key"),
                        F.expr(J.field("_v", "value")).alias("_val"))
     step = step.select("*", F.expr(J.kind("_key")).alias("_kkey"), F.expr(J.as_object("_key")).alias("_keyobj"),
@@ -87,7 +88,7 @@ def decode_profiles(df: DataFrame, text: str = "value_text") -> DataFrame:
     ok = F.col(REASON).isNull()
     return step.select(
         *df.columns, REASON,
-        *[F.when(ok, F.expr(J.text_value(f"_x_{f}", f"_k_{f}", t, f))).alias(f) for f in KEY_FIELDS],
+        *[F.when(ok, F.expr(J.text_value(f"_x_{f}", f"_k_{f}"))).alias(f) for f in KEY_FIELDS],
         F.when(ok, F.expr(_history_value_sql("_ents"))).cast(HISTORY_TYPE).alias("value"),
     )
 
@@ -95,23 +96,25 @@ def decode_profiles(df: DataFrame, text: str = "value_text") -> DataFrame:
 def profile_or_sentinel_sql(text: str) -> str:
     """SQL turning message text into a profile struct, or the sentinel when it is bad.
 
-    A single expression (parts are extracted inline), so it can be the body of a SQL function.
+    A single expression, so it can be the body of a SQL function. The message, its parts and the parts'
+    kinds are each bound to a name, and so worked out once.
     """
-    v = J.parse(text)
-    obj = J.as_object(v)
-    key = J.field(v, "key")
-    val = J.field(v, "value")
-    arr = J.as_array(val)
-    ents = _entry_kinds_sql(arr)
-    key_x = {f: J.field(key, f) for f in KEY_FIELDS}
-    checks = _profile_checks(text, v, obj, key, J.kind(key), J.as_object(key),
-                             {f: J.kind(x) for f, x in key_x.items()}, J.kind(val), arr, ents)
+    message = ", ".join(["'o', " + J.as_object("v"), "'key', " + J.field("v", "key"), "'val', " + J.field("v", "value")])
+    parts = ", ".join([
+        f"'kk', {J.kind('m.key')}", f"'ko', {J.as_object('m.key')}", f"'kv', {J.kind('m.val')}", f"'arr', {J.as_array('m.val')}",
+        *[f"'{f}', {J.field('m.key', f)}" for f in KEY_FIELDS]])
+    kinds = ", ".join([f"'ents', {_entry_kinds_sql('p.arr')}", *[f"'{f}', {J.kind(f'p.{f}')}" for f in KEY_FIELDS]])
+    checks = _profile_checks(text, "v", "m.o", "m.key", "p.kk", "p.ko", {f: f"k.{f}" for f in KEY_FIELDS}, "p.kv", "p.arr", "k.ents")
     s = J.quote(SENTINEL_VALUE)
     sentinel = (f"named_struct('key', named_struct('accountNumber', {s}, 'IFSC_Code', {s}, 'profileType', {s}), "
                 f"'value', CAST(array() AS {HISTORY_TYPE}))")
-    fields = ", ".join(f"{J.quote(f)}, {J.text_value(x, J.kind(x), text, f)}" for f, x in key_x.items())
-    parsed = f"named_struct('key', named_struct({fields}), 'value', {_history_value_sql(ents)})"
-    return f"CAST(CASE WHEN ({J.first_problem(checks)}) IS NULL THEN {parsed} ELSE {sentinel} END AS {PROFILE_TYPE})"
+    fields = ", ".join(f"{J.quote(f)}, {J.text_value(f'p.{f}', f'k.{f}')}" for f in KEY_FIELDS)
+    parsed = f"named_struct('key', named_struct({fields}), 'value', {_history_value_sql('k.ents')})"
+    profile = f"CASE WHEN ({J.first_problem(checks)}) IS NULL THEN {parsed} ELSE {sentinel} END"
+    for value, name in ((f"named_struct({kinds})", "k"), (f"named_struct({parts})", "p"), (f"named_struct({message})", "m"),
+                        (J.parse(text, TEXT_FIELDS), "v")):
+        profile = J.bind(value, name, profile)
+    return f"CAST({profile} AS {PROFILE_TYPE})"
 
 
 def with_sentinel(decoded: DataFrame) -> DataFrame:

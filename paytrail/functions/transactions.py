@@ -48,7 +48,7 @@ def decode_transactions(df: DataFrame, text: str = "value_text") -> DataFrame:
     Fields of a bad message are null, so a partial parse never leaks.
     """
     t = f"`{text}`"
-    step = df.select("*", F.expr(J.parse(t)).alias("_v"))
+    step = df.select("*", F.expr(J.parse(t, TRANSACTION_TEXT_FIELDS)).alias("_v"))
     step = step.select("*", F.expr(J.as_object("_v")).alias("_obj"),
                        *[F.expr(e).alias(n) for n, e in _fields("", "_v", TRANSACTION_FIELDS).items()])
     step = step.select("*", *[F.expr(e).alias(n) for n, e in _kinds("", TRANSACTION_FIELDS).items()])
@@ -68,7 +68,7 @@ def decode_transactions(df: DataFrame, text: str = "value_text") -> DataFrame:
     checks.append((J.time_bad("_k_txnInitTimestamp", "_time"), "'txnInitTimestamp is not a valid time'"))
     step = step.select("*", F.expr(J.first_problem(checks)).alias(REASON))
     ok = F.col(REASON).isNull()
-    values = {f: F.expr(J.text_value(f"_x_{f}", f"_k_{f}", t, f)) for f in TRANSACTION_TEXT_FIELDS}
+    values = {f: F.expr(J.text_value(f"_x_{f}", f"_k_{f}")) for f in TRANSACTION_TEXT_FIELDS}
     values.update({f: F.col(a) for f, a in amounts.items()})
     values["txnInitTimestamp"] = F.col("_time")
     return step.select(*df.columns, REASON, *[F.when(ok, values[f]).alias(f) for f in TRANSACTION_FIELDS])

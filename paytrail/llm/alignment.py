@@ -20,6 +20,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ from tokenizers import Tokenizer
 from paytrail.llm.arrays import row_sums, text_blocks
 from paytrail.llm.token_automaton import byte_symbols
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+#: So many stretches are encoded at once, which bounds what the libraries' results take.
+AT_ONCE = 4096
 _ADDED = {"n_a": "long", "n_b": "long", "n_groups": "long", "groups_sha256": "string", "links": "array<int>"}
 _GROUPS = "array<struct<a: array<int>, b: array<int>>>"
 
@@ -105,16 +108,25 @@ class TokenizerPair:
         }
         return np.array(sorted(found), np.int64)
 
-    def encode(self, stretches: list[bytes]) -> list[tuple[list[int], list[int]] | None]:
-        """The tokens of both for stretches that begin with a blank; None where the tokens don't spell it exactly."""
-        texts = [stretch.decode("utf-8", "replace") for stretch in stretches]
-        in_a = (found.ids for found in self._a.encode_batch_fast(texts, add_special_tokens=False))
-        in_b = self._b.encode([text[1:] for text in texts], num_threads=1)  # b puts a blank before every text
-        spell_a, spell_b = self.a_bytes.__getitem__, self.b_bytes.__getitem__
-        return [
-            (a, b) if b"".join(map(spell_a, a)) == stretch == b"".join(map(spell_b, b)) else None
-            for stretch, a, b in zip(stretches, in_a, in_b)
-        ]
+    def encode(self, stretches: pa.Array) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """(tokens, tokens per stretch) of both for stretches that begin with a blank, and which stretches
+        the tokens don't spell exactly; these have no tokens."""
+        tokens, counts, unspelled = ([], []), ([], []), []
+        for at in range(0, len(stretches), AT_ONCE):
+            some = stretches.slice(at, AT_ONCE).to_pylist()
+            texts = [stretch.decode("utf-8", "replace") for stretch in some]
+            in_a = [found.ids for found in self._a.encode_batch_fast(texts, add_special_tokens=False)]
+            in_b = self._b.encode([text[1:] for text in texts], num_threads=1)  # b puts a blank before every text
+            for n, stretch in enumerate(some):
+                exact = b"".join(map(self.a_bytes.__getitem__, in_a[n])) == stretch == b"".join(map(self.b_bytes.__getitem__, in_b[n]))
+                unspelled.append(not exact)
+                if not exact:
+                    in_a[n] = in_b[n] = []
+            for k, found in enumerate((in_a, in_b)):
+                tokens[k].append(np.fromiter(chain.from_iterable(found), np.int64))
+                counts[k].append(np.fromiter(map(len, found), np.int64))
+        a, b = ((np.concatenate(tokens[k]), np.concatenate(counts[k])) for k in (0, 1))
+        return a, b, np.array(unspelled)
 
     def group_texts(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[bytes, np.ndarray]:
         """``a1,a2|b1;a3|b2,b3;`` for all groups, and where each group's text ends."""
@@ -185,13 +197,10 @@ def align_documents(documents: DataFrame, byte_vocabulary: str, piece_model: str
             cut = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
             coded = pc.dictionary_encode(cut)
             codes, first = coded.indices.to_numpy(), np.searchsorted(starts, offsets)
-            found = pair.encode(coded.dictionary.to_pylist())
-            unspelled = np.array([tokens is None for tokens in found])
+            (a, n_a), (b, n_b), unspelled = pair.encode(coded.dictionary)
             whole = ~empty & (row_sums(unspelled[codes], first) == 0)
 
-            # Tokens, groups and links of the distinct stretches, one after the other.
-            a, b = (np.array([token for tokens in found if tokens for token in tokens[k]], np.int64) for k in (0, 1))
-            n_a, n_b = (np.array([len(tokens[k]) if tokens else 0 for tokens in found], np.int64) for k in (0, 1))
+            # Groups and links of the distinct stretches, one after the other.
             cuts_a, cuts_b = np.zeros((2, 0), np.int64)
             written, ends = b"", np.zeros(0, np.int64)
             if len(a):

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import json
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytrail import storage
 from paytrail.operators.history import entry_struct
 from paytrail.operators.ordered import HOT_KEY_ROWS, null_safe_join, ordered_lists
 from paytrail.operators.table import IDENTITY, ProfileTable
 from paytrail.schemas import HISTORY
 
-DAY_LEDGER = "_daily_loads"
-
 
 def append_entries(table: ProfileTable, entries: DataFrame, batch_id: int, hot_rows: int = HOT_KEY_ROWS) -> bool:
     """Append new history entries, in ``seq`` order, to the stored profiles as load ``batch_id``.
@@ -33,19 +29,14 @@ def append_entries(table: ProfileTable, entries: DataFrame, batch_id: int, hot_r
     return table.write_batch(extended, batch_id)
 
 
-def load_days(table: ProfileTable, profiles: DataFrame) -> dict[date, int]:
-    """Write the profiles of each ``day`` as a load of its own, in day order; the load of each day.
+def load_days(table: ProfileTable, profiles: DataFrame) -> None:
+    """Write the profiles of each ``day`` as a load of its own, in day order.
 
-    A small file beside the table ties days to load ids before the first of them is written.
-    Another run therefore goes on after the last finished day, and a day loaded before adds nothing.
+    The rows keep their day. Another run therefore goes on after the last finished day, and a day that
+    the table holds already adds nothing.
     """
-    ledger_path = f"{table.path}/{DAY_LEDGER}"
-    ledger = json.loads(storage.read_text(table.spark, ledger_path) or "{}")
-    days = [row["day"] for row in profiles.select("day").distinct().orderBy("day").collect()]
-    following = max([table.next_batch_id(), *(batch + 1 for batch in ledger.values())])
-    fresh = [day.isoformat() for day in days if day.isoformat() not in ledger]
-    ledger |= {day: following + n for n, day in enumerate(fresh)}
-    storage.write_text(table.spark, ledger_path, json.dumps(ledger))
-    for day in days:
-        table.write_batch(profiles.where(F.col("day") == F.lit(day)), ledger[day.isoformat()])
-    return {date.fromisoformat(day): batch for day, batch in ledger.items()}
+    def days_of(rows: DataFrame) -> set[date]:
+        return {row.day for row in rows.select("day").where("day is not null").distinct().collect()}
+
+    for day in sorted(days_of(profiles) - days_of(table.versions())):
+        table.write_batch(profiles.where(F.col("day") == F.lit(day)), table.next_batch_id())

@@ -2,14 +2,13 @@
 
 Layout: ``<table>/batch_id=<b>/attempt=<id>/profileType=<t>/part-*.parquet`` holding ``key``,
 ``value`` and ``seq``. Every attempt at a load writes straight to a folder of its own, which counts
-once Spark has put its ``_SUCCESS`` file there. Nothing is renamed, so this is safe on object
-stores: a load that died half-written stays invisible, its rerun completes it, and a replayed batch
-id that is already complete does nothing. The visible content is, per identity
+once Spark has put its ``_SUCCESS`` file there. Nothing is renamed or overwritten, so this is safe on
+object stores: a load that died half-written stays invisible, its rerun completes it, and a replayed
+batch id that is already complete does nothing. The visible content is, per identity
 ``(profileType, key.accountNumber)``, the version with the highest ``(batch_id, seq)``; whole rows
 win, histories are never merged. Versions that a streaming loader wrote also hold their message's
 ``arrival``. They rank by it, after all loads from before the stream, so it doesn't matter how the
-stream was cut into batches. Compaction writes those versions to a new folder and then one
-pointer file that names it together with the loads it replaces.
+stream was cut into batches. Versions of a load by day hold their ``day``.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from paytrail import storage
 from paytrail.operators.messages import ARRIVAL
@@ -27,9 +26,9 @@ from paytrail.schemas import PROFILE_VERSION, TOPIC_RECORD
 
 IDENTITY = ["profileType", "accountNumber"]
 CHECKPOINT_MARKER = "_checkpoint_binding"
-COMPACTION_POINTER = "_compaction"
 STORED_VERSION = StructType(
-    [*PROFILE_VERSION.fields, StructField("arrival", StructType([TOPIC_RECORD[name] for name in ARRIVAL]))])
+    [*PROFILE_VERSION.fields, StructField("arrival", StructType([TOPIC_RECORD[name] for name in ARRIVAL])),
+     StructField("day", DateType())])
 
 
 def precombine(rows: DataFrame, order: Column, keys: list[str] = IDENTITY) -> DataFrame:
@@ -128,7 +127,7 @@ def history_entries(current: DataFrame) -> DataFrame:
 
 
 def _stored_rows(profiles: DataFrame) -> DataFrame:
-    """Profile rows (key fields as columns) as stored: key struct, value, seq, profileType, any arrival."""
+    """Profile rows (key fields as columns) as stored: key struct, value, seq, profileType, any arrival and day."""
     acct = F.col("accountNumber")
     checked = F.when(acct.isNull() | (acct == ""), F.raise_error(
         F.concat(F.lit("profile with a null or empty account number (profileType "),
@@ -136,14 +135,24 @@ def _stored_rows(profiles: DataFrame) -> DataFrame:
     return profiles.select(
         F.struct(checked.alias("accountNumber"), F.col("IFSC_Code"), F.col("profileType")).alias("key"),
         "value", F.col("seq").cast("long").alias("seq"), "profileType",
-        *(name for name in profiles.columns if name == "arrival"))
+        *(name for name in profiles.columns if name in ("arrival", "day")))
+
+
+def write_compacted(versions: DataFrame, uri: str) -> None:
+    """Write only the visible version of each identity to a new folder, with its batch id and ``seq``.
+
+    The versions stay as they are. Readers change over when they are given the new folder.
+    """
+    _winners(versions_view(versions)).select(
+        F.struct("accountNumber", "IFSC_Code", "profileType").alias("key"), "value", "seq", "batch_id", "profileType", "arrival",
+    ).write.partitionBy("profileType").parquet(uri)
 
 
 class ProfileTable:
     """A profile table at a Hadoop path (HDFS, S3A, GCS or local).
 
     ``stored`` holds versions that other loads left elsewhere. They are read in place, as loads
-    before this table's own, until a compaction takes them over.
+    before this table's own.
     """
 
     def __init__(self, spark: SparkSession, path: str, stored: DataFrame | None = None):
@@ -163,10 +172,6 @@ class ProfileTable:
         found = {int(load.split("=", 1)[1]): self._complete_attempt(load) for load in loads}
         return {batch: attempt for batch, attempt in found.items() if attempt}
 
-    def _compaction(self) -> dict | None:
-        text = storage.read_text(self.spark, f"{self.path}/{COMPACTION_POINTER}")
-        return json.loads(text) if text else None
-
     def batch_ids(self) -> list[int]:
         """Ids of this table's own complete loads."""
         return sorted(self._loads())
@@ -180,27 +185,19 @@ class ProfileTable:
             last += [b for b in self.stored.agg(F.max("batch_id")).first() if b is not None]
         return max(last, default=-1) + 1
 
-    def _read(self, base: str, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(STORED_VERSION).option("basePath", base).parquet(*folders)
-        return rows.withColumn("profileType", F.col("key.profileType")).select(*STORED_VERSION.fieldNames())
-
     def versions(self) -> DataFrame:
-        """Every stored version: key, value, seq, batch_id, profileType, arrival."""
-        loads, compaction = self._loads(), self._compaction()
-        parts = []
-        if compaction:
-            base = f"{self.path}/{compaction['folder']}"
-            parts.append(self._read(base, [base]))
-        elif self.stored is not None:
-            parts.append(self.stored.select(
-                *PROFILE_VERSION.fieldNames(), F.lit(None).cast(STORED_VERSION["arrival"].dataType).alias("arrival")))
-        replaced = set(compaction["replaces"]) if compaction else set()
-        own = [f"{self.path}/{folder}" for folder in loads.values() if folder not in replaced]
+        """Every stored version: key, value, seq, batch_id, profileType, arrival, day."""
+        own = [f"{self.path}/{folder}" for folder in self._loads().values()]
         if own:
-            parts.append(self._read(self.path, own))
-        if not parts:
-            return self.spark.createDataFrame([], STORED_VERSION)
-        return parts[0] if len(parts) == 1 else parts[0].unionAll(parts[1])
+            rows = self.spark.read.schema(STORED_VERSION).option("basePath", self.path).parquet(*own)
+            rows = rows.withColumn("profileType", F.col("key.profileType")).select(*STORED_VERSION.fieldNames())
+        else:
+            rows = self.spark.createDataFrame([], STORED_VERSION)
+        if self.stored is None:
+            return rows
+        missing = [F.lit(None).cast(STORED_VERSION[name].dataType).alias(name) for name in ("arrival", "day")]
+        before = self.stored.select(*PROFILE_VERSION.fieldNames(), *missing)
+        return before.unionAll(rows) if own else before
 
     def current(self, as_of_batch: int | None = None) -> DataFrame:
         return current_versions(self.versions(), as_of_batch)
@@ -217,21 +214,6 @@ class ProfileTable:
         _stored_rows(profiles).write.partitionBy("profileType").parquet(attempt)
         return True
 
-    def compact(self) -> list[str]:
-        """Rewrite the table to only each identity's visible version, keeping batch ids and ``seq``.
-
-        Readers see the old files until the pointer is written, and the new ones after; loads that
-        finish meanwhile count beside them. Returns the replaced folders, for the owner to drop.
-        """
-        before, loads = self._compaction(), list(self._loads().values())
-        rows = _winners(versions_view(self.versions())).select(
-            F.struct("accountNumber", "IFSC_Code", "profileType").alias("key"),
-            "value", "seq", "batch_id", "profileType", "arrival")
-        folder = f"compacted-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy("batch_id", "profileType").parquet(f"{self.path}/{folder}")
-        storage.write_text(self.spark, f"{self.path}/{COMPACTION_POINTER}", json.dumps({"folder": folder, "replaces": loads}))
-        return [f"{self.path}/{name}" for name in loads + ([before["folder"]] if before else [])]
-
     def bind_checkpoint(self, checkpoint: str) -> int:
         """Tie the table to one streaming checkpoint and return the first batch id it loads.
 

@@ -11,7 +11,7 @@ from paytrail.operators import loads as L
 from paytrail.operators import messages as M
 from paytrail.operators.entries import payer_entries
 from paytrail.operators.ordered import null_safe_join
-from paytrail.operators.table import IDENTITY, lengths_since, precombine, versions_view
+from paytrail.operators.table import IDENTITY, lengths_since, precombine
 from paytrail.plans.table import CURRENT_PROFILES_SQL, stored_table
 from paytrail.sources.tables import read_table
 from paytrail.sources.topics import record_bodies
@@ -45,11 +45,10 @@ def daily_profile_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = precombine(rows, F.struct(*M.ARRIVAL), ["day", *IDENTITY]).withColumn("seq", F.col("topic_offset"))
     staged = storage.new_work_dir(spark, "profiles-by-day")
     latest.repartitionByRange("day", *IDENTITY).write.partitionBy("day").parquet(staged)
-    loads = L.load_days(table, spark.read.schema(latest.schema).parquet(staged))
-    days = spark.createDataFrame([(batch, day) for day, batch in loads.items()], "batch_id long, day date")
-    versions = versions_view(table.versions())
+    L.load_days(table, spark.read.schema(latest.schema).parquet(staged))
+    versions = table.versions().select("batch_id", "day", "profileType", "key.accountNumber", "key.IFSC_Code", "value")
     first = versions.groupBy(*IDENTITY).agg(F.min("batch_id").alias("_first"))
-    return null_safe_join(versions.join(F.broadcast(days), "batch_id"), first, IDENTITY).select(
+    return null_safe_join(versions.where("day is not null"), first, IDENTITY).select(
         "batch_id", "day", *IDENTITY, "IFSC_Code", "value", (F.col("batch_id") == F.col("_first")).alias("is_new"))
 
 

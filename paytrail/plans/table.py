@@ -51,10 +51,11 @@ def stale_profile_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compact a copy of the stored table to its current versions and read every stored row back."""
-    table = stored_table(spark, tables_dir, "compacted-profiles")
-    table.compact()
-    return TB.versions_view(table.versions()).drop("arrival")
+    """Rewrite the stored table with its current versions only and read every stored row back."""
+    uri = storage.new_work_dir(spark, "compacted-profiles")
+    TB.write_compacted(_versions(spark, tables_dir), uri)
+    rows = spark.read.schema(TB.STORED_VERSION).parquet(uri).withColumn("profileType", F.col("key.profileType"))
+    return TB.versions_view(rows).drop("arrival")
 
 
 def arrived_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

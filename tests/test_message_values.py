@@ -18,10 +18,34 @@ def _rows(spark, *texts):
 def test_numbers_in_text_fields_keep_their_spelling(spark, number):
     row = decode_transactions(_rows(spark, f'{{"txnId" : {number},"payer_account_number":"\\"txnId\\": 9.90"}}')).first()
     assert row.txnId == number and row.payer_account_number == '"txnId": 9.90'
-    text = f'{{"key":{{"accountNumber":{number}}},"value":[]}}'
-    assert decode_profiles(_rows(spark, text)).first().accountNumber == number
+    escaped = decode_transactions(_rows(spark, f'{{"t\\u0078n\\u0049d":{number}}}')).first()
+    assert escaped.txnId == number
+    text = f'{{"key":{{"accountNumber":{number}}},"value":[{{"txnId":{number} }},{{"settlementAmount":2,"txnId":{number}}}]}}'
+    row = decode_profiles(_rows(spark, text)).first()
+    assert [row.accountNumber, *(entry.txnId for entry in row.value)] == [number] * 3
     register_profile_parser(spark, "read_profile")
-    assert _rows(spark, text).select(F.expr("read_profile(value_text).key.accountNumber")).first()[0] == number
+    profile = _rows(spark, text).select(F.expr("read_profile(value_text)")).first()[0]
+    assert profile.key.accountNumber == number and profile.value == row.value
+
+
+def test_text_that_only_begins_like_a_number_is_no_amount(spark):
+    texts = ["12d", "0x1p3", "1f", "", " ", "1 2", "1e", "--1", "12", " 1.5 ", "+2", "1e3", ".5", "5."]
+    rows = decode_transactions(_rows(spark, *[f'{{"payer_settlement_amount":"{text}"}}' for text in texts])).orderBy("topic_offset").collect()
+    assert [r.payer_settlement_amount for r in rows] == [None] * 8 + [12.0, 1.5, 2.0, 1000.0, 0.5, 5.0]
+    entries = [f'{{"value":[{{"settlementAmount":"{text}"}}]}}' for text in texts]
+    found = decode_profiles(_rows(spark, *entries)).orderBy("topic_offset").collect()
+    assert [r.bad_reason is None for r in found] == [False] * 8 + [True] * 6
+
+
+def test_invalid_numbers_stay_invalid(spark):
+    rows = decode_transactions(_rows(spark, *[f'{{"txnId":{number}}}' for number in ("01", "1.", "+1", "-", "1e", ".5", "NaN")]))
+    assert all(r.bad_reason == "not valid JSON" for r in rows.collect())
+
+
+def test_the_sql_function_parses_a_message_once(spark):
+    register_profile_parser(spark, "read_profile")
+    plan = _rows(spark, "{}").select(F.expr("read_profile(value_text)"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") + plan.count("parseJson") == 1
 
 
 def test_a_time_out_of_range_is_a_bad_record(spark):

@@ -140,8 +140,8 @@ def _profiles(spark, rows):
 def test_a_repeated_day_adds_nothing_and_later_days_follow(spark):
     made = ProfileTable(spark, storage.new_work_dir(spark, "made-up-table"))
     L.load_days(made, _profiles(spark, [(1, "A", "1"), (2, "A", "2")]))
-    again = L.load_days(made, _profiles(spark, [(2, "A", "changed"), (3, "B", "3")]))
-    assert list(again.values()) == [0, 1, 2] and made.versions().count() == 3
+    L.load_days(made, _profiles(spark, [(2, "A", "changed"), (3, "B", "3")]))
+    assert [(r.batch_id, r.day.day) for r in made.versions().orderBy("batch_id").collect()] == [(0, 1), (1, 2), (2, 3)]
     assert {r.accountNumber: r.value[0].txnId for r in made.current().collect()} == {"A": "2", "B": "3"}
 
 

@@ -124,8 +124,6 @@ def test_loader_table_does_not_depend_on_batches(spark, sf01):
         return sorted(map(str, table.current().select("profileType", "accountNumber", "IFSC_Code", "value").collect()))
 
     assert rows(mixed) == rows(whole)
-    mixed.compact()
-    assert rows(mixed) == rows(whole)
 
 
 def test_end_to_end_table_holds_each_identitys_last_profile(spark, sf001):

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytrail import storage
-from paytrail.operators.table import ProfileTable, current_versions
+from paytrail.operators.table import STORED_VERSION, ProfileTable, current_versions, write_compacted
 from paytrail.plans import table as PT
 
 
@@ -52,16 +52,6 @@ def test_checkpoint_binding(spark):
         table.bind_checkpoint("/ck/two")
 
 
-def test_compaction_keeps_visible_content(spark, sf01):
-    table = PT.stored_table(spark, sf01, "compaction-test")
-    before = sorted(map(tuple, table.current().collect()))
-    stored_before = table.versions().count()
-    table.compact()
-    after = sorted(map(tuple, table.current().collect()))
-    assert before == after
-    assert table.versions().count() == len(after) < stored_before
-
-
 def test_partitioned_write_prunes(spark, sf01):
     uri = storage.new_work_dir(spark, "partitioned")
     current = current_versions(spark.read.parquet(f"{sf01}/profile_versions.parquet"))
@@ -92,17 +82,26 @@ def test_half_written_load_is_invisible_and_completed_by_its_rerun(spark):
     assert table.batch_ids() == [0, 1] and _visible(table) == [("Payer", "A", "X", ("1", "2"))]
 
 
-def test_loads_after_a_compaction_count_beside_it(spark):
+def test_every_new_load_is_visible(spark):
+    stored = ProfileTable(spark, storage.new_work_dir(spark, "made-up-table"))
+    stored.write_batch(_profiles(spark, [("A", "X", "Payer", ["0"], 5)]), 7)
+    table = ProfileTable(spark, storage.new_work_dir(spark, "made-up-table"), stored=stored.versions())
+    for n in range(3):
+        assert table.next_batch_id() == 8 + n
+        table.write_batch(_profiles(spark, [("A", "X", "Payer", [f"new {n}"], n)]), table.next_batch_id())
+        assert _visible(table) == [("Payer", "A", "X", (f"new {n}",))]
+
+
+def test_compacted_versions_are_the_visible_ones(spark):
     table = ProfileTable(spark, storage.new_work_dir(spark, "made-up-table"))
     for n in range(3):
-        table.write_batch(_profiles(spark, [("A", "X", "Payer", [str(n)], n), (f"B{n}", "X", "Payer", ["9"], n)]), n)
-    open_reader = table.current()
-    table.compact()
-    assert table.versions().count() == 4 and open_reader.count() == 4
-    table.write_batch(_profiles(spark, [("A", "Y", "Payer", ["7"], 9)]), table.next_batch_id())
-    assert ("Payer", "A", "Y", ("7",)) in _visible(table)
-    table.compact()
-    assert table.versions().count() == 4 and ("Payer", "A", "Y", ("7",)) in _visible(table)
+        table.write_batch(_profiles(spark, [("A", "X", "Payer", [str(n)], n), (f"B{n}", "X", "", ["9"], n)]), n)
+    uri = storage.new_work_dir(spark, "compacted")
+    write_compacted(table.versions(), uri)
+    compacted = ProfileTable(spark, storage.new_work_dir(spark, "made-up-table"), stored=spark.read.schema(STORED_VERSION).parquet(
+        uri).withColumn("profileType", F.col("key.profileType")))
+    assert compacted.versions().count() == 4 and _visible(compacted) == _visible(table)
+    assert table.versions().count() == 6 and compacted.next_batch_id() == 3
 
 
 def test_profile_types_come_back_exactly(spark):
