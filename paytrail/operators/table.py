@@ -14,7 +14,6 @@ stream was cut into batches. Versions of a load by day hold their ``day``.
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,16 +159,10 @@ class ProfileTable:
         self.path = path.rstrip("/")
         self.stored = stored
 
-    def _complete_attempt(self, load: str) -> str | None:
-        for attempt in storage.list_dirs(self.spark, f"{self.path}/{load}"):
-            if storage.exists(self.spark, f"{self.path}/{load}/{attempt}/_SUCCESS"):
-                return f"{load}/{attempt}"
-        return None
-
     def _loads(self) -> dict[int, str]:
         """The complete attempt of each of this table's own loads."""
         loads = [name for name in storage.list_dirs(self.spark, self.path) if name.startswith("batch_id=")]
-        found = {int(load.split("=", 1)[1]): self._complete_attempt(load) for load in loads}
+        found = {int(load.split("=", 1)[1]): storage.complete_attempt(self.spark, f"{self.path}/{load}") for load in loads}
         return {batch: attempt for batch, attempt in found.items() if attempt}
 
     def batch_ids(self) -> list[int]:
@@ -187,7 +180,7 @@ class ProfileTable:
 
     def versions(self) -> DataFrame:
         """Every stored version: key, value, seq, batch_id, profileType, arrival, day."""
-        own = [f"{self.path}/{folder}" for folder in self._loads().values()]
+        own = list(self._loads().values())
         if own:
             rows = self.spark.read.schema(STORED_VERSION).option("basePath", self.path).parquet(*own)
             rows = rows.withColumn("profileType", F.col("key.profileType")).select(*STORED_VERSION.fieldNames())
@@ -208,10 +201,10 @@ class ProfileTable:
         Returns False, writing nothing, when that batch id is already complete (a replay). A
         row with a null or empty account number fails the write and leaves the table as it was.
         """
-        if self._complete_attempt(f"batch_id={batch_id}"):
+        load = f"{self.path}/batch_id={batch_id}"
+        if storage.complete_attempt(self.spark, load):
             return False
-        attempt = f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        _stored_rows(profiles).write.partitionBy("profileType").parquet(attempt)
+        _stored_rows(profiles).write.partitionBy("profileType").parquet(storage.new_attempt(load))
         return True
 
     def bind_checkpoint(self, checkpoint: str) -> int:

@@ -23,6 +23,7 @@ from paytrail.schemas import DEFAULT_EVERY_N, KEY_FIELDS, PAYER, TOPIC_RECORD
 from paytrail.sources.replay import replay_records
 from paytrail.sources.tables import read_table, stream_table
 from paytrail.streaming import jobs as J
+from paytrail.streaming.count_trigger import start_with_lists
 
 KEY = list(KEY_FIELDS)
 
@@ -51,11 +52,11 @@ def profile_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_trigger_profiles_stream(spark: SparkSession, tables_dir: str, every_n: int = DEFAULT_EVERY_N) -> DataFrame:
     """Count-trigger profiles of payer keys computed on the transaction stream with keyed state."""
     work = storage.new_work_dir(spark, "count-trigger-stream")
-    profiles = J.builder_profiles(topic_stream(spark, tables_dir, "txn_messages"), every_n).select(
+    J.await_all(J.start_ingest(spark, topic_stream(spark, tables_dir, "txn_messages"), f"{work}/records", f"{work}/ingest"))
+    profiles = J.builder_profiles(J.ingested_transactions(spark, f"{work}/records", stream=True), every_n).select(
         *KEY, "history_length", "fire_partition", "fire_offset", "value")
-    q = (profiles.writeStream.format("parquet").option("path", f"{work}/out")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    writer = profiles.writeStream.format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
+    J.await_all(start_with_lists(writer.trigger(**J.WORK_OFF)))
     return spark.read.parquet(f"{work}/out")
 
 
@@ -74,7 +75,7 @@ def published_profiles(spark: SparkSession, messages_path: str) -> DataFrame:
 
 def run_builder(spark: SparkSession, tables_dir: str, work: str) -> str:
     J.await_all(J.start_profile_builder(spark, topic_stream(spark, tables_dir, "txn_messages"),
-                                        f"{work}/messages", f"{work}/quarantine", f"{work}/checkpoint"))
+                                        f"{work}/messages", f"{work}/records", f"{work}/checkpoint"))
     return f"{work}/messages"
 
 
@@ -105,9 +106,8 @@ def end_to_end_profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transaction_archive_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid transaction message landed once in a typed table partitioned by day."""
     work = storage.new_work_dir(spark, "archive-load")
-    J.await_all(J.start_archive_load(spark, topic_stream(spark, tables_dir, "txn_messages"),
-                                     f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/table")
+    J.await_all(J.start_ingest(spark, topic_stream(spark, tables_dir, "txn_messages"), f"{work}/table", f"{work}/checkpoint", by_day=True))
+    return J.ingested_transactions(spark, f"{work}/table")
 
 
 def transaction_profile_enrichment(spark: SparkSession, tables_dir: str,
@@ -163,9 +163,10 @@ def replay_backfill_job(spark: SparkSession, tables_dir: str, every_n: int = DEF
         "file_name", "line_no", "record_text", F.col(REASON).alias("reason")).write.parquet(
         storage.new_work_dir(spark, "replay-quarantine"))
     valid = keep_rows(decoded, F.col(REASON).isNull())
-    profiles = H.count_trigger_profiles(payer_entries(valid, carry=["replay_order"]), every_n, order="replay_order")
-    lines = records.select(F.col("replay_order").alias("fire_seq"), "file_name", "line_no")
-    return profiles.join(lines, "fire_seq").select(*KEY, "history_length", "file_name", "line_no", "value")
+    # The line goes along with its entry as part of the order, so the long histories are never joined.
+    order = ["replay_order", "file_name", "line_no"]
+    profiles = H.count_trigger_profiles(payer_entries(valid, carry=order), every_n, order=order)
+    return profiles.select(*KEY, "history_length", "fire_seq.file_name", "fire_seq.line_no", "value")
 
 
 # Reference SQL (DuckDB dialect) for the backfill source: cleaned lines and their rank.

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytrail.sources.seen import first_of_each_position
+
 POSITION = ["topic_partition", "topic_offset"]
 
 
@@ -39,10 +41,10 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, *,
 def each_record_once(records: DataFrame) -> DataFrame:
     """Keep one row per (topic_partition, topic_offset); a record landed twice counts once.
 
-    On a stream this keeps the seen positions in state. A Kafka source yields each offset
+    On a stream this keeps ranges of seen offsets in state. A Kafka source yields each offset
     once already and does not need it.
     """
-    return records.dropDuplicates(POSITION)
+    return first_of_each_position(records) if records.isStreaming else records.dropDuplicates(POSITION)
 
 
 def body_text(value: str = "value"):

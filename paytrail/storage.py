@@ -55,22 +55,6 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst`` in one step; fails if ``dst`` exists."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if fs.exists(d):
-        raise FileExistsError(dst)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run created itself (a staging folder)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when ``path`` does not exist)."""
     fs, p = _fs(spark, path)
@@ -79,6 +63,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def new_attempt(folder: str) -> str:
+    """A folder for one attempt at writing ``folder``, so that nothing needs to be renamed or overwritten."""
+    return f"{folder}/attempt={uuid.uuid4().hex[:12]}"
+
+
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The attempt at writing ``folder`` that Spark has marked as complete."""
+    for attempt in list_dirs(spark, folder):
+        if exists(spark, f"{folder}/{attempt}/_SUCCESS"):
+            return f"{folder}/{attempt}"
+    return None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file, replacing an older one."""
     fs, p = _fs(spark, path)

@@ -1,14 +1,12 @@
 """The count trigger on a stream: per-key history state that never expires.
 
-``applyInPandasWithState`` keeps, per key, the entry count and the history (amounts,
-transaction ids and times as flat arrays) in the state store (RocksDB when configured).
-Within a micro-batch a key's new rows are sorted into arrival order and appended; each
-firing in the batch is noted, and the key's history up to its last firing is emitted once.
-Spark then cuts one profile per firing from it, so the quadratic output is built JVM-side.
-No watermark and no timeout: nothing is late and nothing is dropped, so state grows with
-the number of keys and their history lengths. A key fires in almost every batch it appears
-in (every second entry), so its whole history is read per batch regardless of how state is
-stored; keeping it as one value avoids a round trip per state operation.
+State holds, per key, the number of entries and the history as a list of pieces, one for each
+micro-batch that brought entries. A piece is only ever added, so what a micro-batch writes grows with its
+new entries and not with the histories. The list is read when a key fires. Within a micro-batch a key's new
+rows are sorted into arrival order; each firing is noted, and the history up to the last one is emitted
+once. Spark then cuts one profile per firing from it, so the quadratic output is built JVM-side. No
+watermark and no timeout: nothing is late and nothing is dropped, so state grows with the number of keys and
+their history lengths. Lists need the RocksDB state store, see :func:`start_with_lists`.
 """
 
 from __future__ import annotations
@@ -20,14 +18,17 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from paytrail.schemas import DEFAULT_EVERY_N
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 KEY = ["accountNumber", "IFSC_Code", "profileType"]
 ARRIVAL = ["arrival_us", "topic_partition", "topic_offset"]
 
-_STATE = "n long, amounts array<double>, txn_ids array<string>, ts_us array<long>"
+_PIECE = "amounts array<double>, txn_ids array<string>, ts_us array<long>"
 # Per key and micro-batch: the firings of this batch and the history up to the last one.
 _OUTPUT = ("accountNumber string, IFSC_Code string, profileType string, "
            "fire_n array<int>, fire_partition array<int>, fire_offset array<long>, fire_arrival_us array<long>, "
@@ -38,35 +39,54 @@ def _none(x):
     return None if pd.isna(x) else x
 
 
-def count_trigger_state(every_n: int):
-    """The per-key state function: append this batch's entries and report its firings."""
+class CountTrigger(StatefulProcessor):
+    """Appends a micro-batch's entries to each key's history and reports its firings."""
 
-    def update(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(frames), ignore_index=True).sort_values(ARRIVAL, kind="stable")
-        if state.exists:
-            seen, amounts, txn_ids, times = state.get
-            amounts, txn_ids, times = list(amounts), list(txn_ids), list(times)
-        else:
-            seen, amounts, txn_ids, times = 0, [], [], []
-        amounts += batch["settlementAmount"].astype(float).tolist()  # decoded amounts are never null; NaN stays
-        txn_ids += [_none(t) for t in batch["txnId"]]
-        times += [None if pd.isna(ts) else int(ts) for ts in batch["ts_us"]]
+    def __init__(self, every_n: int) -> None:
+        self._every_n = every_n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._count = handle.getValueState("count", "n long")
+        self._pieces = handle.getListState("pieces", _PIECE)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(ARRIVAL, kind="stable")
+        new = (
+            batch["settlementAmount"].astype(float).tolist(),  # decoded amounts are never null; NaN stays
+            [_none(t) for t in batch["txnId"]],
+            [None if pd.isna(ts) else int(ts) for ts in batch["ts_us"]],
+        )
+        every_n, seen = self._every_n, (self._count.get() or (0,))[0]
         total = seen + len(batch)
-        state.update((total, amounts, txn_ids, times))
-        if total // every_n > seen // every_n:
-            fired = list(range((seen // every_n + 1) * every_n, total + 1, every_n))
-            rows = [n - seen - 1 for n in fired]
-            last = fired[-1]
+        fired = list(range((seen // every_n + 1) * every_n, total + 1, every_n))
+        pieces = [*self._pieces.get(), new] if fired and seen else [new]
+        self._pieces.appendValue(new)
+        self._count.update((total,))
+        if fired:
+            rows_fired, last = [n - seen - 1 for n in fired], fired[-1]
+            amounts, txn_ids, times = ([x for piece in pieces for x in piece[k]][:last] for k in range(3))
             yield pd.DataFrame({
                 "accountNumber": [key[0]], "IFSC_Code": [key[1]], "profileType": [key[2]],
                 "fire_n": [fired],
-                "fire_partition": [[int(batch["topic_partition"].iat[i]) for i in rows]],
-                "fire_offset": [[int(batch["topic_offset"].iat[i]) for i in rows]],
-                "fire_arrival_us": [[int(batch["arrival_us"].iat[i]) for i in rows]],
-                "amounts": [amounts[:last]], "txn_ids": [txn_ids[:last]], "ts_us": [times[:last]],
+                "fire_partition": [[int(batch["topic_partition"].iat[i]) for i in rows_fired]],
+                "fire_offset": [[int(batch["topic_offset"].iat[i]) for i in rows_fired]],
+                "fire_arrival_us": [[int(batch["arrival_us"].iat[i]) for i in rows_fired]],
+                "amounts": [amounts], "txn_ids": [txn_ids], "ts_us": [times],
             })
 
-    return update
+    def close(self) -> None:
+        pass
+
+
+def start_with_lists(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose state holds lists, which only the RocksDB state store can. Other queries keep their store."""
+    conf = writer._spark.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def count_trigger_stream(entries: DataFrame, every_n: int = DEFAULT_EVERY_N) -> DataFrame:
@@ -82,8 +102,7 @@ def count_trigger_stream(entries: DataFrame, every_n: int = DEFAULT_EVERY_N) ->
         *KEY, "settlementAmount", "txnId",
         F.unix_micros("txnInitTimestamp").alias("ts_us"),
         F.unix_micros("append_ts").alias("arrival_us"), "topic_partition", "topic_offset")
-    fired = prepared.groupBy(*KEY).applyInPandasWithState(
-        count_trigger_state(every_n), _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
+    fired = prepared.groupBy(*KEY).transformWithStateInPandas(CountTrigger(every_n), _OUTPUT, "Append", "None")
     history = F.arrays_zip(F.col("amounts").alias("a"), F.col("txn_ids").alias("t"), F.col("ts_us").alias("u"))
     firings = fired.select(
         *KEY, history.alias("_h"),

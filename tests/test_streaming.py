@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from paytrail.operators.messages import valid_transactions
 from paytrail.schemas import TOPIC_RECORD
 from paytrail.sources.topics import record_bodies
 from paytrail.operators.table import ProfileTable
+from paytrail.operators.publish import as_messages, message_files, number_messages
 from paytrail.streaming import jobs as J
+from paytrail.streaming.count_trigger import count_trigger_stream, start_with_lists
 
 
 def _split_topic(spark, tables_dir, topic, parts):
@@ -46,24 +49,78 @@ def _batch_profiles(spark, tables_dir):
 
 
 def test_stream_equals_batch_over_three_batches(spark, sf001):
-    folder = _split_topic(spark, sf001, "txn_messages", 3)
-    work = storage.new_work_dir(spark, "stream-vs-batch")
-    profiles = J.builder_profiles(_stream(spark, folder)).select(
-        *H.KEY, "history_length", "fire_partition", "fire_offset", "value")
-    q = (profiles.writeStream.format("parquet").option("path", f"{work}/out")
-         .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert len(q.recentProgress) >= 3
+    parts, work = _split_topic(spark, sf001, "txn_messages", 3), storage.new_work_dir(spark, "stream-vs-batch")
+    topic = tempfile.mkdtemp(prefix="paytrail-topic-")
+    for part in range(3):
+        shutil.copytree(os.path.join(parts, f"part-{part}"), os.path.join(topic, f"part-{part}"))
+        J.await_all(J.start_ingest(spark, _stream(spark, topic), f"{work}/records", f"{work}/ingest"))
+        profiles = J.builder_profiles(J.ingested_transactions(spark, f"{work}/records", stream=True)).select(
+            *H.KEY, "history_length", "fire_partition", "fire_offset", "value")
+        writer = profiles.writeStream.format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/ck")
+        J.await_all(start_with_lists(writer.trigger(**J.WORK_OFF)))
     streamed = spark.read.parquet(f"{work}/out")
     batch = _batch_profiles(spark, sf001)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(streamed.columns)).count() == 0
 
 
+def _progress(query):
+    query.awaitTermination()
+    return [p for p in query.recentProgress if p.numInputRows]
+
+
+def test_a_copy_landed_later_is_dropped_with_little_state(spark):
+    """Made-up records of one topic partition, landed in two parts that overlap."""
+    topic, work = tempfile.mkdtemp(prefix="paytrail-topic-"), storage.new_work_dir(spark, "landed")
+    body = F.concat(F.lit("body "), F.col("id").cast("string")).cast("binary")
+    for part, (start, end) in enumerate([(0, 60_000), (59_000, 150_000)]):
+        rows = spark.range(start, end).unionAll(spark.range(start, start + 500)).select(
+            F.lit(3).alias("topic_partition"), F.col("id").alias("topic_offset"), F.timestamp_millis("id").alias("append_ts"),
+            F.lit(None).cast("binary").alias("msg_key"), body.alias("value"))
+        rows.write.parquet(f"{topic}/{part}")
+        last = _progress(J.land_topic(_stream(spark, topic, 100), f"{work}/out", f"{work}/ck"))[-1]
+    landed = spark.read.parquet(f"{work}/out")
+    assert landed.count() == landed.select("topic_offset").distinct().count() == 150_000
+    assert landed.where("value_text <> concat('body ', topic_offset) OR append_ts <> timestamp_millis(topic_offset)").count() == 0
+    assert sum(state.numRowsTotal for state in last.stateOperators) == 3
+
+
+def test_state_written_grows_with_new_entries_only(spark):
+    """Made-up histories: a key with 100,000 entries gets two more."""
+    source, work = tempfile.mkdtemp(prefix="paytrail-entries-"), storage.new_work_dir(spark, "pieces")
+    entries = spark.range(100_002).select(
+        F.lit("A").alias("accountNumber"), F.lit("X").alias("IFSC_Code"), F.lit("Payer").alias("profileType"),
+        F.col("id").cast("double").alias("settlementAmount"), F.concat(F.lit("t"), "id").alias("txnId"),
+        F.timestamp_millis("id").alias("txnInitTimestamp"), F.timestamp_millis("id").alias("append_ts"),
+        F.lit(0).alias("topic_partition"), F.col("id").alias("topic_offset"))
+    written = []
+    for part in ("topic_offset < 100000", "topic_offset >= 100000"):
+        entries.where(part).coalesce(1).write.mode("append").parquet(source)
+        fired = count_trigger_stream(spark.readStream.schema(entries.schema).parquet(source), 50_001)
+        writer = fired.writeStream.format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/ck")
+        progress = _progress(start_with_lists(writer.trigger(**J.WORK_OFF)))
+        written.append(sum(s.customMetrics["rocksdbTotalBytesWritten"] for p in progress for s in p.stateOperators))
+    assert written[1] < written[0] / 1000
+    found = spark.read.parquet(f"{work}/out").orderBy("history_length").collect()
+    assert [r.history_length for r in found] == [50_001, 100_002]
+    assert [e.txnId for e in found[1].value] == [f"t{n}" for n in range(100_002)]
+
+
+def test_half_written_messages_are_not_read(spark, sf001):
+    path = storage.new_work_dir(spark, "messages")
+    profiles = _batch_profiles(spark, sf001)
+    numbered = number_messages(as_messages(profiles, 4), ["history_length"], 7)
+    message_files(numbered).limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/batch=7/attempt=dead")
+    assert J.read_messages(spark, path).count() == 0
+    assert J.write_message_batch(spark, numbered, path, 7) and not J.write_message_batch(spark, numbered, path, 7)
+    found = J.read_messages(spark, path)
+    assert found.count() == found.select("topic_partition", "topic_offset").distinct().count() == profiles.count()
+
+
 def test_builder_restart_publishes_each_profile_once(spark, sf001):
     folder = _split_topic(spark, sf001, "txn_messages", 2)
     work = storage.new_work_dir(spark, "builder")
-    args = (f"{work}/messages", f"{work}/quarantine", f"{work}/ck")
+    args = (f"{work}/messages", f"{work}/records", f"{work}/ck")
     # First run sees only the first file; the restart picks up the second.
     first = _stream(spark, os.path.join(folder, "part-0"))
     J.await_all(J.start_profile_builder(spark, first, *args))
