@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -52,11 +53,15 @@ IMPLIED_ENDS = {
 #: Wider columns hold page layout, not data, and are not padded.
 MAX_PADDED = 60
 
+#: A tag runs to the next ">" outside quoted values, or to the end of the page, and is read only once.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+)(?:>|\Z)", re.S
 )
 _ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']\S*)))?")
-_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.I)
+_NUMBER = re.compile(r"\s*(-?\d{1,9})")
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -129,18 +134,44 @@ def _aligned(rows: list[list[str]]) -> str:
     return "\n".join(lines)
 
 
+def _number(text: str, default: int) -> int:
+    found = _NUMBER.match(text)
+    return int(found[1]) if found else default
+
+
+class _Table:
+    """The cells of an open table; a cell that spans rows keeps its columns free below."""
+
+    def __init__(self, outer: _Flow) -> None:
+        self.outer, self.rows, self.cell = outer, [], (1, 1)
+        self._taken: dict[int, int] = {}  # column: first row that is free again
+
+    def add(self, text: str) -> None:
+        if not self.rows:
+            self.rows.append([])
+        row, at = self.rows[-1], len(self.rows) - 1
+        while self._taken.get(len(row), 0) > at:
+            row.append("")
+        columns, rows = self.cell
+        for column in range(len(row), len(row) + columns) if rows > 1 else ():
+            self._taken[column] = at + rows
+        row += [text, *[""] * (columns - 1)]
+
+
 class _Renderer:
     def __init__(self) -> None:
         self.flow = _Flow()
-        self.open: list[tuple[str, bool]] = []  # (name, hides)
+        self.open: list[tuple[str, bool, bool]] = []  # (name, hides, whether text around it is visible)
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` the elements of a name are
         self.hidden = self.kept = 0
+        self.visible = True
         self.lists: list[int | None] = []
-        self.tables: list[tuple[_Flow, list[list[str]], int]] = []  # (outer flow, rows, cells yet to fill)
+        self.tables: list[_Table] = []
 
     def text(self, text: str, escaped: bool = True) -> None:
         if self.hidden and text.strip():
             self._end_head()
-        if not self.hidden and text:
+        if not self.hidden and self.visible and text:
             self.flow.add(html.unescape(text) if escaped else text, kept=self.kept > 0)
 
     def _end_head(self) -> None:
@@ -161,33 +192,38 @@ class _Renderer:
                 self.flow.line_feed() if name == "br" else self.flow.end_line(2)
             return False
         empty = rest.endswith("/")
-        drawn = (empty or name in HIDDEN_PARTS) and any(x in ("svg", "math") for x in (name, *(opened for opened, _ in self.open)))
+        drawn = (empty or name in HIDDEN_PARTS) and (name in ("svg", "math") or bool(self.places["svg"] or self.places["math"]))
         if drawn and empty:
             return False
         attributes = _attributes(rest) if rest else {}
-        hides = name in HIDDEN or drawn or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        self.open.append((name, hides))
+        style = attributes.get("style", "")
+        hides = name in HIDDEN or drawn or "hidden" in attributes or bool(_HIDING_STYLE.search(style))
+        hides = hides or (name == "dialog" and "open" not in attributes)
+        self.places[name].append(len(self.open))
+        self.open.append((name, hides, self.visible))
+        if visibility := _VISIBILITY.findall(style):
+            self.visible = visibility[-1].lower() == "visible"
         self.hidden += hides
         if self.hidden:
             return True
         self._block(name)
         if name in ("ul", "ol", "menu"):
-            self.lists.append(0 if name == "ol" else None)
+            self.lists.append(_number(attributes.get("start", ""), 1) - 1 if name == "ol" else None)
         elif name == "li":
             if self.lists and self.lists[-1] is not None:
-                self.lists[-1] += 1
+                self.lists[-1] = _number(attributes.get("value", ""), self.lists[-1] + 1)
             number = self.lists[-1] if self.lists else None
-            self.flow.mark("  " * (len(self.lists) - 1) + (f"{number}. " if number else "- "))
+            self.flow.mark("  " * (len(self.lists) - 1) + ("- " if number is None else f"{number}. "))
         elif name in KEPT:
             self.kept += 1
         elif name == "table":
-            self.tables.append((self.flow, [], 0))
+            self.tables.append(_Table(self.flow))
         elif name == "tr" and self.tables:
-            self.tables[-1][1].append([])
+            self.tables[-1].rows.append([])
         elif name in ("td", "th") and self.tables:
-            outer, rows, _ = self.tables[-1]
-            span = re.match(r"\s*(\d{1,3})", attributes.get("colspan", ""))
-            self.tables[-1] = (outer, rows, int(span[1]) - 1 if span else 0)
+            # The most that browsers allow.
+            columns, rows = (min(max(1, _number(attributes.get(span, ""), 1)), most) for span, most in (("colspan", 1000), ("rowspan", 65534)))
+            self.tables[-1].cell = columns, rows
             self.flow = _Flow()
         return True
 
@@ -198,23 +234,20 @@ class _Renderer:
             self.flow.end_line()
 
     def end(self, name: str) -> None:
-        if name == "p" and all(opened != "p" for opened, _ in self.open):
+        if name == "p" and not self.places["p"]:
             self.start("p", "")
         stops = {"table"} if name in ("td", "th", "tr", "li", "p", "div", "span") else set()
         self._close_any({name}, stops)
 
     def _close_any(self, names: set[str], stops: set[str]) -> None:
         """Close the innermost of ``names`` and all inside it, unless one of ``stops`` lies between."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in names:
-                while len(self.open) > at:
-                    self._close()
-                return
-            if self.open[at][0] in stops:
-                return
+        at, stop = (max((self.places[name][-1] for name in some if self.places[name]), default=-1) for some in (names, stops))
+        while at >= max(stop, 0) and len(self.open) > at:
+            self._close()
 
     def _close(self) -> None:
-        name, hides = self.open.pop()
+        name, hides, self.visible = self.open.pop()
+        self.places[name].pop()
         shown = not self.hidden
         self.hidden -= hides
         if not shown:
@@ -226,15 +259,13 @@ class _Renderer:
         elif name in KEPT:
             self.kept -= 1
         elif name in ("td", "th") and self.tables:
-            outer, rows, more = self.tables[-1]
-            if not rows:
-                rows.append([])
-            rows[-1] += [self.flow.text(), *[""] * more]
-            self.flow = outer
+            self.tables[-1].add(self.flow.text())
+            self.flow = self.tables[-1].outer
         elif name == "table" and self.tables:
-            self.flow, rows, _ = self.tables.pop()
+            table = self.tables.pop()
+            self.flow = table.outer
             self.flow.end_line(2)
-            self.flow.add(_aligned(rows), kept=True)
+            self.flow.add(_aligned(table.rows), kept=True)
         self._block(name)
 
 

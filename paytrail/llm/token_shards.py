@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
@@ -30,6 +31,9 @@ ROUNDS = 6
 #: Distinct pieces between blanks whose tokens a task remembers.
 REMEMBERED_PIECES = 400_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT, _LONG_BLANK = regex.compile(SPLIT_PATTERN), regex.compile(r"\s{50000}")
+#: Names the file that holds the number of sequences, which is written last.
+COUNT_FILE = "sequences.txt"
 
 
 class _Tokenizer:
@@ -42,7 +46,11 @@ class _Tokenizer:
         self._known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), np.uint16).tobytes()
+        if _LONG_BLANK.search(text):  # more than the library's own splitting can stand
+            tokens = [token for piece in _SPLIT.findall(text) for token in self._encoding._encode_single_piece(piece)]
+        else:
+            tokens = self._encoding.encode_ordinary(text)
+        return np.array(tokens, np.uint16).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Single blanks always begin a token, so the pieces between them can be looked up."""
@@ -179,18 +187,29 @@ def write_shards(sequences: DataFrame, folder: str, key: int, shard_sequences: i
     numbered = sequences.join(F.broadcast(before), "part").select((F.col("number") + F.col("before")).alias("number"), "doc_ids", "tokens")
     placed = numbered.mapInArrow(place, f"slot long, shard long, doc_ids {id_type}, tokens binary")
     ordered = placed.repartitionByRange("shard").sortWithinPartitions("slot")
-    return checkpointed(ordered.mapInArrow(write, f"slot long, shard long, byte_offset long, doc_ids {id_type}"))
+    index = checkpointed(ordered.mapInArrow(write, f"slot long, shard long, byte_offset long, doc_ids {id_type}"))
+    store, path = fs.FileSystem.from_uri(folder)
+    store.create_dir(path, recursive=True)
+    with store.open_output_stream(f"{path}/{COUNT_FILE}") as file:
+        file.write(str(count).encode())
+    return index
 
 
 def read_sequences(
     folder: str, first_slot: int = 0, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
 ) -> Iterator[np.ndarray]:
-    """Sequences in training order from ``first_slot`` on, for a trainer that starts or resumes."""
+    """Sequences in training order from ``first_slot`` on, for a trainer that starts or resumes.
+
+    A missing or short shard is an error, not the end of the data.
+    """
     store, path = fs.FileSystem.from_uri(folder)
-    shard, skip = divmod(first_slot, shard_sequences)
-    while store.get_file_info(_shard_path(path, shard)).type == fs.FileType.File:
+    with store.open_input_stream(f"{path}/{COUNT_FILE}") as file:
+        count = int(file.read())
+    while first_slot < count:
+        shard, skip = divmod(first_slot, shard_sequences)
         with store.open_input_file(_shard_path(path, shard)) as file:
             file.seek(skip * 2 * length)
-            while data := file.read(2 * length):
+            for first_slot in range(first_slot + 1, min(count, (shard + 1) * shard_sequences) + 1):
+                if len(data := file.read(2 * length)) < 2 * length:
+                    raise EOFError(f"shard {shard} of {folder} is incomplete")
                 yield np.frombuffer(data, np.uint16)
-        shard, skip = shard + 1, 0
