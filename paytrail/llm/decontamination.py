@@ -4,7 +4,8 @@ The CGK embedding turns edit distance into Hamming distance: a walk reads a text
 random bit of the word it stands on decides whether it moves on or reads the word again. Walks over two
 similar texts fall back into step after an edit. Each repetition uses other random bits and keeps a few
 fixed steps of the walk as a key; texts with a common key are compared by exact edit distance over a
-window as long as the item. Short items are found word for word only.
+window as long as the item. Shorter items have shorter keys and more of them, as an edit leaves little of them
+unchanged. A fifth of an item's words may be edited, so items under five words are found word for word only.
 
 The benchmark is the small side: its keys are broadcast in blocks of ``ITEMS_PER_PASS`` items, with one
 pass over the documents for each block.
@@ -13,6 +14,7 @@ pass over the documents for each block.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,31 +25,38 @@ from paytrail.llm.arrays import SpanHashes, mix, shingle_hashes, text_blocks, wo
 
 #: A window matches if at most this share of the item's words must be edited.
 MAX_EDITS = 0.2
-#: Shorter items must occur word for word, as an edit makes them another phrase.
-MIN_ITEM_WORDS = 8
+#: An edit is more than the allowed share of a shorter item.
+MIN_ITEM_WORDS = 5
 ITEMS_PER_PASS = 10_000
 
-REPETITIONS = 4
-WALK_STEPS = 12
-KEPT_STEPS = 7
-#: Walks start at every second word of a document and at every word of an item.
-STRIDE = 2
+
+class Walks(NamedTuple):
+    """How items from ``min_words`` words on are looked for."""
+
+    min_words: int
+    steps: int
+    kept: int
+    repetitions: int
+    #: Walks start at every so many words of a document, and at every word of an item.
+    stride: int
+
+    def kept_steps(self) -> list[set[int]]:
+        """The steps that each repetition keeps, spread by a fixed random choice."""
+        random = np.random.default_rng(20)
+        return [set(random.choice(self.steps, self.kept, replace=False).tolist()) for _ in range(self.repetitions)]
+
+
+WALKS = (Walks(5, 3, 2, 6, 1), Walks(8, 5, 3, 6, 1), Walks(12, 12, 7, 4, 2))
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _kept_steps() -> list[set[int]]:
-    """The steps that each repetition keeps, spread by a fixed random choice."""
-    random = np.random.default_rng(20)
-    return [set(random.choice(WALK_STEPS, KEPT_STEPS, replace=False).tolist()) for _ in range(REPETITIONS)]
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def walk_keys(words: np.ndarray, starts: np.ndarray, walks: Walks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each repetition, the key of the walk from each start and the last word that it used."""
-    padded = np.concatenate((words, np.zeros(WALK_STEPS + 1, np.uint64)))
-    for repetition, kept in enumerate(_kept_steps()):
+    padded = np.concatenate((words, np.zeros(walks.steps + 1, np.uint64)))
+    for repetition, kept in enumerate(walks.kept_steps()):
         bits = mix(padded + mix(np.full(1, repetition + 1, np.uint64)))
         at, keys = starts.copy(), np.full(len(starts), repetition + 1, np.uint64)
         for step in range(max(kept) + 1):
@@ -80,11 +89,41 @@ def edit_window(item: np.ndarray, words: np.ndarray, start: int, first: int, end
     return int(cost[at]), first + int(origin[at]), first + at
 
 
+class _Keys:
+    """The keys of the items that are looked for by the same walks, with the word each key's walk starts at."""
+
+    def __init__(self, walks: Walks, items: list[tuple[int, np.ndarray]]) -> None:
+        self.walks, keys, places = walks, [], []
+        for item, words in items:
+            for found, last in walk_keys(words, np.arange(len(words)), walks):
+                inside = np.flatnonzero(last < len(words))
+                keys.append(found[inside])
+                places.append(item << 32 | inside)
+        keys, places = np.concatenate(keys), np.concatenate(places)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.places = keys[order], places[order]
+        self.filter = np.zeros(1 << 22, dtype=bool)
+        self.filter[keys >> np.uint64(42)] = True
+
+    def met(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """item << 32 | first word + length of ``words``, for all walks that have a key of an item."""
+        starts = np.arange(0, len(words), self.walks.stride)
+        for keys, _ in walk_keys(words, starts, self.walks):
+            maybe = np.flatnonzero(self.filter[keys >> np.uint64(42)])
+            low, high = (np.searchsorted(self.keys, keys[maybe], side) for side in ("left", "right"))
+            counts = high - low
+            entries = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            places = self.places[entries]
+            first = np.repeat(starts[maybe], counts) - (places & 0xFFFFFFFF)
+            yield np.unique((places >> 32 << 32) + first + len(words))
+
+
 class _Index:
-    """The keys of a block of benchmark items, with the word each key's walk starts at."""
+    """A block of benchmark items with their keys."""
 
     def __init__(self, items: list[tuple[object, str]]) -> None:
-        self.ids, self.words, keys, places = [], [], [], []
+        self.ids, self.words = [], []
+        by_walks: dict[Walks, list[tuple[int, np.ndarray]]] = {}
         short: dict[int, list[tuple[int, int]]] = {}
         for item_id, text in items:
             data = _LOWER[np.frombuffer(text.encode(), np.uint8)]
@@ -94,20 +133,12 @@ class _Index:
                 continue
             if len(words) < MIN_ITEM_WORDS:
                 short.setdefault(len(words), []).append((int(shingle_hashes(words, len(words))[0]), len(self.ids)))
-                self.ids.append(item_id)
-                self.words.append(words)
-                continue
-            for found, last in walk_keys(words, np.arange(len(words))):
-                inside = np.flatnonzero(last < len(words))
-                keys.append(found[inside])
-                places.append(len(self.ids) << 32 | inside)
+            else:
+                walks = [walks for walks in WALKS if len(words) >= walks.min_words][-1]
+                by_walks.setdefault(walks, []).append((len(self.ids), words))
             self.ids.append(item_id)
             self.words.append(words)
-        keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.places = keys[order], (np.concatenate(places) if places else np.zeros(0, np.int64))[order]
-        self.filter = np.zeros(1 << 22, dtype=bool)
-        self.filter[keys >> np.uint64(42)] = True
+        self.keys = [_Keys(*found) for found in by_walks.items()]
         self.short = [(size, np.array([key for key, _ in found], np.uint64), [item for _, item in found])
                       for size, found in ((size, sorted(found)) for size, found in short.items())]
 
@@ -127,17 +158,7 @@ class _Index:
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """Distinct (item, first word) pairs with a common key; the first word may lie before the text."""
-        starts = np.arange(0, len(words), STRIDE)
-        found = [np.zeros(0, np.int64)]
-        for keys, _ in walk_keys(words, starts):
-            maybe = np.flatnonzero(self.filter[keys >> np.uint64(42)])
-            low, high = (np.searchsorted(self.keys, keys[maybe], side) for side in ("left", "right"))
-            counts = high - low
-            entries = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            places = self.places[entries]
-            first = np.repeat(starts[maybe], counts) - (places & 0xFFFFFFFF)
-            found.append((places >> 32 << 32) + first + len(words))
-        found = np.unique(np.concatenate(found))
+        found = np.unique(np.concatenate([np.zeros(0, np.int64), *(met for keys in self.keys for met in keys.met(words))]))
         items, first = found >> 32, (found & 0xFFFFFFFF) - len(words)
         bounds = np.flatnonzero(np.diff(items, prepend=-1, append=-1))
         for start, end in zip(bounds[:-1], bounds[1:]):
