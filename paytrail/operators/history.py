@@ -8,6 +8,8 @@ the trailing ``m mod N`` entries stay pending.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,14 +73,16 @@ def merge_histories(left: DataFrame, right: DataFrame, keys: list[str] = KEY) ->
 
 def count_trigger_profiles(entries: DataFrame, every_n: int = DEFAULT_EVERY_N, order: str = "seq",
                            keys: list[str] = KEY, hot_rows: int = HOT_KEY_ROWS,
-                           copies_per_task: int = ENTRY_COPIES_PER_TASK) -> DataFrame:
+                           copies_per_task: int = ENTRY_COPIES_PER_TASK,
+                           published: Callable[[Column], Column] | None = None) -> DataFrame:
     """For each key, the whole history so far at every ``every_n``-th entry.
 
     Columns: key fields, ``history_length`` n, ``fire_seq`` (order value of entry n) and
     ``value`` (entries 1..n). Output is quadratic in a key's entry count and is not capped.
     When the largest key's copy work fits one task, each key's firings are sliced from its
     history where it was built; otherwise every key's firings are spread over several tasks,
-    each holding its own copy of that key's history.
+    each holding its own copy of that key's history. ``published`` tells from an order value whether an
+    earlier run has dealt with that entry; profiles that fired there are not built again.
     """
     if every_n < 1:
         raise ValueError("every_n must be at least 1")
@@ -86,7 +90,11 @@ def count_trigger_profiles(entries: DataFrame, every_n: int = DEFAULT_EVERY_N, o
     h, split = ordered_lists_split(entries, keys, order, entry_struct(), items="value", hot_rows=hot_rows)
     h = h.where(F.col("_n") >= n)
     fired = F.floor(F.col("_n") / n)
-    lengths = F.sequence(n.cast("long"), (fired * n).cast("long"), n.cast("long"))
+    first = n
+    if published is not None:
+        first = (F.floor(F.size(F.filter("_orders", published)) / n) + 1) * n
+        h = h.where(first <= fired * n)
+    lengths = F.sequence(first.cast("long"), (fired * n).cast("long"), n.cast("long"))
     largest = split.max_rows // every_n
     if every_n * largest * (largest + 1) // 2 <= copies_per_task:
         firings = h.select(*keys, "_orders", "value", F.explode(lengths).alias("history_length"))

@@ -22,6 +22,7 @@ from paytrail.plans.table import stored_table
 from paytrail.schemas import DEFAULT_EVERY_N, KEY_FIELDS, PAYER, TOPIC_RECORD
 from paytrail.sources.replay import replay_records
 from paytrail.sources.tables import read_table, stream_table
+from paytrail.streaming import daily
 from paytrail.streaming import jobs as J
 from paytrail.streaming.count_trigger import start_with_lists
 
@@ -85,6 +86,15 @@ def profile_builder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published_profiles(spark, run_builder(spark, tables_dir, work))
 
 
+def daily_builder_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The builder run once for each day of the transaction topic, in order; what each run did."""
+    work = storage.new_work_dir(spark, "daily-builder")
+    records = read_table(spark, tables_dir, "txn_messages")
+    for day in daily.days_of(records):
+        daily.build_day(spark, records, f"{work}/messages", f"{work}/checkpoint", day)
+    return daily.run_report(spark, f"{work}/messages", f"{work}/checkpoint")
+
+
 def profile_loader_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The loader run over the profile topic into a copy of the stored table; the table after it."""
     table = stored_table(spark, tables_dir, "loaded-profiles")

@@ -76,6 +76,13 @@ def complete_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def complete_attempts(spark: SparkSession, path: str) -> dict[str, str]:
+    """Sub-folders of ``path`` that have a complete attempt, by name, with that attempt."""
+    fs, p = _fs(spark, f"{path}/*/attempt=*/_SUCCESS")
+    attempts = sorted(str(found.getPath().getParent().toString()) for found in fs.globStatus(p) or [])
+    return {attempt.split("/")[-2]: attempt for attempt in reversed(attempts)}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file, replacing an older one."""
     fs, p = _fs(spark, path)
