@@ -25,6 +25,7 @@ from paytrail.sources.tables import read_table, stream_table
 from paytrail.streaming import daily
 from paytrail.streaming import jobs as J
 from paytrail.streaming.count_trigger import start_with_lists
+from paytrail.streaming.payment_features import start_payment_features
 
 KEY = list(KEY_FIELDS)
 
@@ -131,6 +132,14 @@ def transaction_profile_enrichment(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{work}/out")
 
 
+def live_payment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each arriving payment, what its payer had done before it."""
+    work = storage.new_work_dir(spark, "payment-features")
+    J.await_all(start_payment_features(
+        spark, topic_stream(spark, tables_dir, "txn_messages"), f"{work}/out", f"{work}/records", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out")
+
+
 def profile_stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count-trigger profiles of the archive published as keyed message files.
 
