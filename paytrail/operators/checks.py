@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paytrail.functions.profiles import entry_json_bytes, key_json_bytes
 from paytrail.operators.history import KEY, entry_struct
-from paytrail.operators.ordered import null_safe_join, positions
+from paytrail.operators.ordered import HOT_KEY_ROWS, positions
 
 
 def branch_collisions(entries: DataFrame) -> DataFrame:
@@ -32,22 +32,25 @@ def repeated_txn_ids(entries: DataFrame) -> DataFrame:
         F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_content"))
 
 
-def out_of_order(entries: DataFrame, order: str = "seq") -> DataFrame:
-    """Entries whose time is earlier than the entry before them in arrival order.
-
-    Positions come from the distributed positions operator; the predecessor is found by a
-    join on (key, position - 1), so a hot key is spread over many tasks.
-    """
-    ranked = positions(entries, KEY, order)
-    prev = ranked.select(*KEY, (F.col("position") + 1).alias("position"),
-                         F.col("txnInitTimestamp").alias("previous_time"))
-    both = null_safe_join(ranked, prev, KEY + ["position"], "inner")
-    back_us = F.unix_micros("previous_time") - F.unix_micros("txnInitTimestamp")
-    return both.where(back_us > 0).select(
+def out_of_order(entries: DataFrame, order: str = "seq", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Entries whose time is earlier than the entry before them in arrival order."""
+    ranked = positions(entries, KEY, order, previous={"_before": F.col("txnInitTimestamp")}, hot_rows=hot_rows)
+    both = ranked.withColumn("previous_time", F.col("_before.v"))
+    return both.where(F.unix_micros("previous_time") > F.unix_micros("txnInitTimestamp")).select(
         *KEY, order, F.col("position").cast("int").alias("position"), "txnInitTimestamp", "previous_time",
         F.expr("(unix_micros(previous_time) - unix_micros(txnInitTimestamp)) div 1000").alias("back_ms"))
 
 
+def broken_prefixes(profiles: DataFrame, order: list[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Profiles whose history doesn't extend that of their key's profile before, with both lengths."""
+    ranked = positions(profiles, KEY, order, previous={"_before": F.col("value")}, hot_rows=hot_rows)
+    before = F.col("_before.v")
+    extends = (F.size("value") > F.size(before)) & F.slice("value", 1, F.size(before)).eqNullSafe(before)
+    return ranked.where(F.col("_before").isNotNull() & ~extends).select(
+        *[name for name in profiles.columns if name != "value"],
+        F.size("value").cast("int").alias("history_length"), F.size(before).cast("int").alias("previous_length"))
+
+
 def oversized_emissions(entries: DataFrame, limit_bytes: int = 1_000_000, every_n: int = 2,
                         order: str = "seq") -> DataFrame:
     """Count-trigger emissions whose JSON message would exceed ``limit_bytes``.

@@ -116,13 +116,16 @@ def split_hot_keys(df: DataFrame, keys: list[str], order: str | list[str],
 
 
 def positions(df: DataFrame, keys: list[str], order: str | list[str], *, sums: dict[str, Column] | None = None,
-              position: str = "position", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+              previous: dict[str, Column] | None = None, position: str = "position",
+              hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add the 1-based ``position`` of each row within its key in ``order``.
 
     ``sums`` maps output names to numeric columns; each output is the running total of that
-    column up to and including the row, in the same order.
+    column up to and including the row, in the same order. ``previous`` maps output names to columns;
+    each output is a struct whose ``v`` is that column's value in the key's row before, and null in its
+    first row.
     """
-    sums = sums or {}
+    sums, previous = sums or {}, {name: F.struct(col.alias("v")) for name, col in (previous or {}).items()}
     ks = split_hot_keys(df, keys, order, hot_rows)
     rows = ks.rows
     for name, col in sums.items():
@@ -132,28 +135,35 @@ def positions(df: DataFrame, keys: list[str], order: str | list[str], *, sums: d
     rows = rows.withColumn(position, F.row_number().over(w).cast("long"))
     for name in sums:
         rows = rows.withColumn(name, F.sum(f"_v_{name}").over(running))
+    for name, col in previous.items():
+        rows = rows.withColumn(name, F.lag(col).over(w))
     if ks.split:
         hot_rows_df = null_safe_join(ks.rows, ks.hot.select(*keys), keys, "left_semi",
                                      broadcast_right=ks.hot_count <= BROADCAST_MAX_ROWS)
         for name, col in sums.items():
             hot_rows_df = hot_rows_df.withColumn(f"_v_{name}", col)
         totals = hot_rows_df.groupBy(*keys, BUCKET).agg(
-            F.count(F.lit(1)).alias("_bn"), *[F.sum(f"_v_{n}").alias(f"_bs_{n}") for n in sums]
+            F.count(F.lit(1)).alias("_bn"), *[F.sum(f"_v_{n}").alias(f"_bs_{n}") for n in sums],
+            *[F.max_by(col, F.struct(*_order_cols(order))).alias(f"_bl_{n}") for n, col in previous.items()]
         )
         before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
         offsets = totals.select(
             *keys, BUCKET,
             F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"),
             *[F.sum(f"_bs_{n}").over(before).alias(f"_off_{n}") for n in sums],
+            *[F.lag(f"_bl_{n}").over(Window.partitionBy(*keys).orderBy(BUCKET)).alias(f"_off_{n}") for n in previous],
         )
+        # Values of rows before can be long, so then Spark chooses the join by size.
         rows = null_safe_join(rows, offsets, keys + [BUCKET], "left",
-                              broadcast_right=ks.bucket_count <= BROADCAST_MAX_ROWS)
+                              broadcast_right=ks.bucket_count <= BROADCAST_MAX_ROWS and not previous)
         rows = rows.withColumn(position, F.col(position) + F.coalesce(F.col("_off"), F.lit(0)))
         for name in sums:
             rows = rows.withColumn(
                 name, F.when(F.col(f"_off_{name}").isNull(), F.col(name))
                 .otherwise(F.col(name) + F.col(f"_off_{name}")))
-        rows = rows.drop("_off", *[f"_off_{n}" for n in sums])
+        for name in previous:
+            rows = rows.withColumn(name, F.coalesce(name, f"_off_{name}"))
+        rows = rows.drop("_off", *[f"_off_{n}" for n in [*sums, *previous]])
     return rows.drop(BUCKET, *[f"_v_{n}" for n in sums])
 
 
