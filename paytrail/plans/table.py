@@ -11,7 +11,7 @@ from paytrail.functions.timestamps import from_message_text, to_message_text
 from paytrail.operators import messages as M
 from paytrail.operators import table as TB
 from paytrail.sources.tables import read_table
-from paytrail.sources.topics import record_bodies
+from paytrail.sources.topics import each_record_once, record_bodies
 
 AS_OF_BATCH = 11
 
@@ -60,8 +60,8 @@ def compact_profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrived_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The profile topic as one batch: latest arrival per identity, bad messages as the sentinel."""
-    bodies = record_bodies(read_table(spark, tables_dir, "profile_messages"))
-    rows = M.profiles_or_sentinels(bodies, keep=["append_ts"])
+    bodies = record_bodies(read_table(spark, tables_dir, "profile_messages"), dedupe=False)
+    rows = M.profiles_or_sentinels(each_record_once(M.without_replaced_profiles(bodies)), keep=["append_ts"])
     return TB.precombine(rows, F.struct(*M.ARRIVAL)).withColumn("seq", F.col("topic_offset"))
 
 

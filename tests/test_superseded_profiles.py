@@ -5,9 +5,11 @@ import datetime
 from pyspark.sql import functions as F
 
 from paytrail.functions.profiles import decode_profiles, plain_profile_key
+from paytrail.operators import messages as M
+from paytrail.operators.table import precombine
+from paytrail.plans.table import arrived_profiles
 from paytrail.schemas import KEY_FIELDS, TOPIC_RECORD
 from paytrail.sources.topics import record_bodies
-from paytrail.streaming import jobs as J
 
 # Made-up messages: an account's growing history at two branches, another account, and odd ones.
 ENTRY = '{"settlementAmount":%s,"txnId":"t\\"1","txnInitTimestamp":%s}'
@@ -31,7 +33,7 @@ def _records(spark):
 
 
 def test_only_last_and_odd_messages_are_decoded(spark):
-    positions = J._positions_to_decode(record_bodies(_records(spark))).collect()
+    positions = M.positions_to_decode(record_bodies(_records(spark))).collect()
     assert sorted(row.topic_offset for row in positions) == [2, 3, 4, 5, 6, 7, 8, 9]
 
 
@@ -41,3 +43,10 @@ def test_plain_messages_have_the_decoders_key(spark, sf01):
     plain = decoded.where("plain IS NOT NULL")
     assert plain.count() > 300
     assert plain.where(F.col("bad_reason").isNotNull() | ~F.col("plain").eqNullSafe(F.struct(*KEY_FIELDS))).isEmpty()
+
+
+def test_a_load_holds_the_last_profile_of_each_identity(spark, sf01):
+    every = M.profiles_or_sentinels(record_bodies(spark.read.parquet(f"{sf01}/profile_messages.parquet")), keep=["append_ts"])
+    want = precombine(every, F.struct(*M.ARRIVAL)).withColumn("seq", F.col("topic_offset"))
+    got = arrived_profiles(spark, sf01)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
