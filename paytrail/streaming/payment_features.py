@@ -1,9 +1,10 @@
 """What a payer had done before each arriving payment, on a stream, to score payments and to train on the same values.
 
-State per payer account: the number and sum of its payments, its last arrival, its payees, the payments of
-the last 24 hours, and a digest of every payment, by which retries are known. Sums are exact, so they do not
+State per payer account: the number and sum of its payments, its last arrival, the payments of the last 24 hours,
+and the payee and a digest of every payment, by which new payees and retries are known. Payers are dealt over
+groups that are worked on together, as the histories of the count trigger are. Sums are exact, so they do not
 depend on how the stream is cut into micro-batches. Payments without an account have no past. They are spread
-over several keys, since only their retries need to meet.
+over all groups, since only their retries need to meet.
 """
 
 from __future__ import annotations
@@ -17,14 +18,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import MapState, StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from paytrail.schemas import TRANSACTION_AMOUNT_FIELDS, TRANSACTION_FIELDS
+from paytrail.streaming import count_trigger
 from paytrail.streaming import jobs as J
-from paytrail.streaming.count_trigger import start_with_lists
+from paytrail.streaming.count_trigger import ARRIVAL, BUCKETS, GrowingLists, in_arrival_order, start_with_lists
 
 DAY_US = 24 * 60 * 60 * 1_000_000
-NAMELESS_KEYS = 256
 _SMALLEST = 1074  # doubles are whole multiples of 2 ** -1074
 _OUTPUT = ("topic_partition int, topic_offset long, payer_account_number string, txnId string, past_count long, past_mean double, "
            "day_count long, day_amount double, since_last_ms long, new_payee boolean")
@@ -51,62 +52,54 @@ class ExactSum:
             return math.inf
 
 
-class _Known:
-    """A set kept as map state; what a micro-batch looked up is remembered until its end."""
-
-    def __init__(self, state: MapState) -> None:
-        self._state, self._met = state, set()
-
-    def add(self, text: str | None) -> bool:
-        """Add a text and tell whether it is new."""
-        key = "" if text is None else f"={text}"
-        if key in self._met:
-            return False
-        self._met.add(key)
-        if self._state.containsKey((key,)):
-            return False
-        self._state.updateValue((key,), (True,))
-        return True
-
-
 class PaymentPast(StatefulProcessor):
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._totals = handle.getValueState("totals", "n long, units string, endless long, last_us long")
-        self._recent = handle.getListState("recent", "arrival_us long, amount double")
-        self._payees = handle.getMapState("payees", "payee string", "known boolean")
-        self._payments = handle.getMapState("payments", "digest string", "known boolean")
+    """Reports the past of a micro-batch's payments for a group of payers, and adds the payments to it."""
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["arrival_us", "topic_partition", "topic_offset"])
-        nameless = pd.isna(key[0])
-        count, units, endless, last = self._totals.get() or (0, "0", 0, None)
-        total, today = ExactSum(int(units, 16), endless), ExactSum()
-        recent = [] if nameless else [tuple(payment) for payment in self._recent.get()]
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._totals = handle.getMapState(
+            "totals", "payer string", "units string, endless long, last_us long, arrivals array<long>, amounts array<double>")
+        self._payments = GrowingLists(handle, "payer string", "digests array<string>, payees array<string>")
+
+    def _past(self, payer: str | None, payments: list[tuple], known: bool) -> Iterator[tuple]:
+        sizes = self._payments.sizes((payer,)) if known else []
+        lists = digests, payees = self._payments.read((payer,), sizes)
+        met, paid, count = set(digests), set(payees), len(digests)
+        units, endless, last, *recent = (self._totals.getValue((payer,)) if sizes and payer is not None else None) or ("0", 0, None, [], [])
+        total, today, oldest, recent = ExactSum(int(units, 16), endless), ExactSum(), 0, list(zip(*recent))
         for _, amount in recent:
             today.add(amount)
-        payments, payees, oldest, found = _Known(self._payments), _Known(self._payees), 0, []
-        for row in batch.itertuples(index=False):
-            if not payments.add(row.digest):
+        for txn_id, payee, amount, digest, now, partition, offset in payments:
+            if digest in met:
                 continue
-            position = int(row.topic_partition), int(row.topic_offset), None if nameless else key[0], None if pd.isna(row.txnId) else row.txnId
-            if nameless:
-                found.append((*position, 0, None, 0, 0.0, None, True))
+            met.add(digest)
+            digests.append(digest)
+            payees.append(payee)
+            if payer is None:
+                yield partition, offset, None, txn_id, 0, None, 0, 0.0, None, True
                 continue
-            now, amount = int(row.arrival_us), float(row.amount)
             while oldest < len(recent) and recent[oldest][0] < now - DAY_US:
                 today.add(recent[oldest][1], -1)
                 oldest += 1
-            new_payee = payees.add(None if pd.isna(row.payee) else row.payee)
-            found.append((*position, count, total.over(count) if count else None, len(recent) - oldest, today.over(),
-                          (now - last) // 1000 if count else None, new_payee))
+            past = len(digests) - 1
+            yield (partition, offset, payer, txn_id, past, total.over(past) if past else None, len(recent) - oldest, today.over(),
+                   (now - last) // 1000 if past else None, payee not in paid)
+            paid.add(payee)
             recent.append((now, amount))
             total.add(amount)
             today.add(amount)
-            count, last = count + 1, now
-        if found and not nameless:
-            self._totals.update((count, f"{total.units:x}", total.endless, last))
-            self._recent.put(recent[oldest:])
-        names = [field.split()[0] for field in _OUTPUT.split(", ")]
+            last = now
+        if len(digests) > count:
+            self._payments.store((payer,), sizes, len(digests) - count, lists)
+            if payer is not None:
+                arrivals, amounts = map(list, zip(*recent[oldest:]))
+                self._totals.updateValue((payer,), (f"{total.units:x}", total.endless, last, arrivals, amounts))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        payers = {}
+        for payer, *payment in in_arrival_order(rows, ["payer_account_number", "txnId", "payee", "amount", "digest", *ARRIVAL]):
+            payers.setdefault(payer, []).append(payment)
+        known, names = self._payments.any(), [field.split()[0] for field in _OUTPUT.split(", ")]
+        found = [row for payer, payments in payers.items() for row in self._past(payer, payments, known)]
         yield pd.DataFrame(found, columns=names).astype({"past_count": "Int64", "since_last_ms": "Int64", "past_mean": "Float64"})
 
     def close(self) -> None:
@@ -116,15 +109,17 @@ class PaymentPast(StatefulProcessor):
 def payment_features(transactions: DataFrame) -> DataFrame:
     """One row per payment of a stream of ingested transactions, with its payer's past. Retries are left out."""
     # Ship the state function's code with the query, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    for module in (sys.modules[__name__], count_trigger):
+        cloudpickle.register_pickle_by_value(module)
     content = [F.col(name) + 0.0 if name in TRANSACTION_AMOUNT_FIELDS else F.col(name) for name in TRANSACTION_FIELDS]  # -0.0 is 0.0
     digest = F.sha2(F.to_json(F.struct(*(c.alias(n) for c, n in zip(content, TRANSACTION_FIELDS))), {"ignoreNullFields": "false"}), 256)
     payer = F.col("payer_account_number")
     prepared = transactions.select(
-        payer, F.when(payer.isNull(), F.pmod(F.hash(digest), F.lit(NAMELESS_KEYS))).otherwise(0).alias("spread"),
-        "topic_partition", "topic_offset", F.unix_micros("append_ts").alias("arrival_us"), "txnId",
+        payer, "topic_partition", "topic_offset", F.unix_micros("append_ts").alias("arrival_us"), "txnId",
         F.col("payee_account_number").alias("payee"), F.col("payer_settlement_amount").alias("amount"), digest.alias("digest"))
-    return prepared.groupBy("payer_account_number", "spread").transformWithStateInPandas(PaymentPast(), _OUTPUT, "Append", "None")
+    bucket = F.pmod(F.hash(F.coalesce(payer, "digest")), F.lit(BUCKETS))
+    grouped = prepared.withColumn("bucket", bucket).groupBy("bucket")
+    return grouped.transformWithStateInPandas(PaymentPast(), _OUTPUT, "Append", "None")
 
 
 def start_payment_features(spark: SparkSession, records: DataFrame, path: str, records_path: str, checkpoint: str, *,
