@@ -7,6 +7,7 @@ import pytest
 
 from paytrail import storage
 from paytrail.llm import token_shards
+from paytrail.llm.components import checkpointed
 
 
 def _ranks() -> str:
@@ -39,3 +40,19 @@ def test_a_missing_shard_is_an_error(spark):
     os.remove(f"{folder}/shard-00000002.bin")  # made above
     with pytest.raises(FileNotFoundError):
         list(token_shards.read_sequences(folder, 0, 16, 20))
+
+
+def test_only_a_part_of_the_sequences_is_shuffled_at_a_time(spark, monkeypatch):
+    documents = spark.createDataFrame([(n, f"some words {n} " * 40) for n in range(60)], "doc_id long, text string")
+    sequences, sizes = token_shards.pack_sequences(documents, _ranks(), 16), []
+
+    def stored(rows):
+        done = checkpointed(rows)
+        sizes.append(done.count())
+        return done
+
+    monkeypatch.setattr(token_shards, "checkpointed", stored)
+    folder = storage.new_work_dir(spark, "shards").removeprefix("file:")
+    index = token_shards.write_shards(sequences, folder, key=1, shard_sequences=20).collect()
+    assert sorted(r.slot for r in index) == list(range(len(index)))
+    assert len(index) == len(list(token_shards.read_sequences(folder, 0, 16, 20))) and max(sizes) <= len(index) / 2
